@@ -89,9 +89,21 @@ def with_word_counts(df: DataFrame, words: str, out: str = "words_count") -> Dat
     """Add ``out``: one (word, count) per distinct word of ``words``, sorted by word
     in binary order."""
     srt, bnd = f"__sorted_{out}", f"__starts_{out}"
-    return (
+    counted = (
         df.withColumn(srt, F.sort_array(F.col(words)))
         .withColumn(bnd, run_starts(srt))
         .withColumn(out, run_lengths(srt, bnd))
         .drop(srt, bnd)
     )
+    return fence(counted, [out])
+
+
+def fence(df: DataFrame, computed: list[str]) -> DataFrame:
+    """Pass ``computed`` columns through a one-row generator.
+
+    The optimizer cannot inline a generator's output into later expressions or
+    push a filter on it below the generator, so each expensive column is
+    evaluated exactly once per row, however often later steps refer to it.
+    """
+    others = [c for c in df.columns if c not in computed]
+    return df.select(*others, F.inline(F.array(F.struct(*computed)))).select(*df.columns)
