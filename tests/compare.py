@@ -42,6 +42,7 @@ def spark_rows(df: DataFrame) -> Counter:
 def duckdb_rows(sql: str, folder: str) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for t in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())

@@ -30,6 +30,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def tiny(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return f"{data_root}/sf0.01"

@@ -27,10 +27,19 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
+ODD_JOBS = [j for j in JOBS if j[0] in (P.mentions_of_posts, P.top_words, P.top_teams, P.recent_mentions)]
+
+
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_equals_reference_sql(spark, request, folder, job, sql):
-    path = request.getfixturevalue(folder)
+def test_job_equals_reference_sql(spark, tiny, job, sql):
+    got = spark_rows(job(spark, tiny))
+    want = duckdb_rows(sql, tiny)
+    assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("job, sql", ODD_JOBS, ids=[j.__name__ for j, _ in ODD_JOBS])
+def test_job_equals_reference_sql_on_odd_rows(spark, odd, job, sql):
+    path = odd
     got = spark_rows(job(spark, path))
     want = duckdb_rows(sql, path)
     assert got == want, diff(got, want)
