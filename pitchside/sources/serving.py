@@ -70,9 +70,8 @@ def rewrite_layout(mentions: DataFrame, path: str, rows_per_file: int = LAYOUT_R
     neighbouring tasks and splits a hot day or team across several of them; it
     never sends one key to one task.
     """
-    spark = mentions.sparkSession
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(rows_per_file))
     keys = ["created_date", "team", "created_at"]
-    mentions.select(*MENTION_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(
-        "overwrite"
-    ).partitionBy("created_date").parquet(path)
+    ordered = mentions.select(*MENTION_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy(
+        "created_date"
+    ).parquet(path)
