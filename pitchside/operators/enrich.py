@@ -32,13 +32,18 @@ def spread(df: DataFrame) -> DataFrame:
     task per split, so a table stored as a few large row groups would be tagged
     by a few cores.  A large archive already yields thousands of splits and is
     left alone; the shuffle only happens when there are fewer splits than
-    cores, which bounds its size.  Streams are left alone too.
+    cores, which bounds its size.  Rows are split by ranges of post time where
+    there is one, keeping a day's rows together as a time-ordered archive's
+    splits do.  Streams are left alone.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    if "created_at" in df.columns:
+        # by time ranges, so that each task writes few date partitions later
+        return df.repartitionByRange(cores, "created_at")
     return df.repartition(cores)
 
 
