@@ -207,6 +207,19 @@ def daily_team_mentions(m: DataFrame) -> DataFrame:
     return m.groupBy("created_date", "team").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
+def daily_context_mentions(m: DataFrame) -> DataFrame:
+    """(created_date, context, n): mention rows per UTC day whose contexts contain it.
+
+    The contexts section as a trend line; the counts aggregate partially
+    before the one shuffle on (day, context).
+    """
+    return (
+        m.select("created_date", F.explode("contexts").alias("context"))
+        .groupBy("created_date", "context")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+
+
 def hourly_team_mentions(m: DataFrame) -> DataFrame:
     """(team, hour, n): mention rows per team and UTC hour."""
     return m.groupBy("team", utc_hour("created_at").alias("hour")).agg(

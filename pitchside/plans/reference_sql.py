@@ -110,6 +110,11 @@ SELECT team, context, count(*)::BIGINT AS n
 FROM (SELECT team, unnest(contexts) AS context FROM in_range) GROUP BY team, context
 """
 
+CONTEXT_TREND = MENTIONS + """
+SELECT created_date, context, count(*)::BIGINT AS n
+FROM (SELECT created_date, unnest(contexts) AS context FROM in_range) GROUP BY created_date, context
+"""
+
 TOP_WORDS_PER_TEAM = MENTIONS + """
 SELECT team, rank, word, n FROM (
   SELECT team, word, n, row_number() OVER (PARTITION BY team ORDER BY n DESC, word)::INTEGER AS rank

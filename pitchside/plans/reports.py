@@ -106,6 +106,11 @@ def daily_team_mentions(spark, folder):
     return R.daily_team_mentions(post_mentions(spark, folder))
 
 
+def context_trend(spark, folder, start: Day = DEFAULT_START, end: Day = DEFAULT_END, team: str | None = None):
+    m, _ = _filtered(spark, folder, start, end, team)
+    return R.daily_context_mentions(m)
+
+
 def hourly_team_mentions(spark, folder):
     return R.hourly_team_mentions(post_mentions(spark, folder))
 

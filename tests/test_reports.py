@@ -17,6 +17,7 @@ JOBS = [
     (P.top_teams, S.TOP_TEAMS),
     (P.recent_mentions, S.RECENT_MENTIONS),
     (P.contexts_per_team, S.CONTEXTS_PER_TEAM),
+    (P.context_trend, S.CONTEXT_TREND),
     (P.top_words_per_team, S.TOP_WORDS_PER_TEAM),
     (P.recent_per_team, S.RECENT_PER_TEAM),
     (P.daily_mentions, S.DAILY_MENTIONS),
