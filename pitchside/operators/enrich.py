@@ -121,3 +121,20 @@ def mentions(posts: DataFrame, lex: Lexicon, extra: list[str] | None = None) ->
     live = posts.where(F.col("text").isNotNull())
     tagged = tag_posts(live, lex, ["id", "created_at", *extra])
     return mentions_from(tagged, lex, extra)
+
+
+def post_teams(posts: DataFrame, lex: Lexicon) -> DataFrame:
+    """Relevant posts (created_at, tweet_id, teams, created_date), where teams
+    is the sorted array of distinct tags the post names.
+
+    One row per post straight from the tagging step, so work that needs all
+    teams of a post needs no shuffle by post.
+    """
+    live = posts.where(F.col("text").isNotNull())
+    kept = relevant(tag_posts(live, lex, ["id", "created_at"]))
+    return kept.select(
+        "created_at",
+        F.col("id").cast("decimal(19,0)").alias("tweet_id"),
+        F.array_sort(F.array_distinct(F.transform("synonyms", lex.tag_of))).alias("teams"),
+        utc_date("created_at").alias("created_date"),
+    )

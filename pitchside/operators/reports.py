@@ -220,6 +220,31 @@ def daily_context_mentions(m: DataFrame) -> DataFrame:
     )
 
 
+def team_cooccurrence(p: DataFrame) -> DataFrame:
+    """(team_a, team_b, posts): posts naming both teams, with team_a < team_b.
+
+    ``p`` holds one row per post with its sorted distinct ``teams``.  Each post
+    lists its own pairs inside its row (a short post names few teams), and the
+    counts aggregate partially before the shuffle on the pair, whose key space
+    is bounded by the dictionary.
+    """
+    teams = F.col("teams")
+    pairs = F.flatten(
+        F.transform(
+            teams,
+            lambda a, i: F.transform(
+                F.slice(teams, i + 2, F.size(teams)),
+                lambda b: F.struct(a.alias("team_a"), b.alias("team_b")),
+            ),
+        )
+    )
+    return (
+        p.select(F.inline(pairs))
+        .groupBy("team_a", "team_b")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("posts"))
+    )
+
+
 def hourly_team_mentions(m: DataFrame) -> DataFrame:
     """(team, hour, n): mention rows per team and UTC hour."""
     return m.groupBy("team", utc_hour("created_at").alias("hour")).agg(

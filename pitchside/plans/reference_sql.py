@@ -115,6 +115,12 @@ SELECT created_date, context, count(*)::BIGINT AS n
 FROM (SELECT created_date, unnest(contexts) AS context FROM in_range) GROUP BY created_date, context
 """
 
+TEAM_COOCCURRENCE = MENTIONS + """
+SELECT a.team AS team_a, b.team AS team_b, count(DISTINCT a.rid)::BIGINT AS posts
+FROM in_range a JOIN in_range b ON a.rid = b.rid AND a.team < b.team
+GROUP BY a.team, b.team
+"""
+
 TOP_WORDS_PER_TEAM = MENTIONS + """
 SELECT team, rank, word, n FROM (
   SELECT team, word, n, row_number() OVER (PARTITION BY team ORDER BY n DESC, word)::INTEGER AS rank

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchside.operators import reports as R
 from pitchside.operators.rollups import approx_distinct_posts, approx_top_words as approx_top
 from pitchside.session import snapshot
-from pitchside.plans.common import DEFAULT_END, DEFAULT_START, lexicon, names, post_mentions
+from pitchside.operators.enrich import post_teams
+from pitchside.plans.common import DEFAULT_END, DEFAULT_START, lexicon, names, post_mentions, posts
 
 Day = dt.date | str
 
@@ -111,6 +112,11 @@ def context_trend(spark, folder, start: Day = DEFAULT_START, end: Day = DEFAULT_
     return R.daily_context_mentions(m)
 
 
+def team_cooccurrence(spark, folder, start: Day = DEFAULT_START, end: Day = DEFAULT_END):
+    p = post_teams(posts(spark, folder), lexicon(spark, folder))
+    return R.team_cooccurrence(p.where(R.range_condition(p, start, end)))
+
+
 def hourly_team_mentions(spark, folder):
     return R.hourly_team_mentions(post_mentions(spark, folder))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from pitchside.operators.enrich import mentions, tag_posts
+from pitchside.operators.enrich import mentions, post_teams, tag_posts
+from pitchside.operators.reports import team_cooccurrence
 from pitchside.sources.lexicon import DictionaryError, load_lexicon
 from pitchside.sources.tables import read_table
 from tests import brute
@@ -64,6 +65,29 @@ def test_mentions_match_plain_scan(spark, lex):
     assert [t for i, t, _, _ in got if i == 7] == ["EST"]
 
 
+def test_team_pairs_match_plain_scan(spark, lex):
+    # made-up posts naming several teams, one of them twice
+    rows = POSTS + [
+        (11, "cruzada x real aurora no jogo"),
+        (12, "jogo: cruzada, real aurora e estrela do norte, cruzada de novo"),
+    ]
+    posts = spark.createDataFrame(
+        [(i, t, None) for i, t in rows], "id long, text string, created_at timestamp"
+    )
+    got = sorted((r.team_a, r.team_b, r.posts) for r in team_cooccurrence(post_teams(posts, lex)).collect())
+    teams_of = {}
+    for pid, team, _, _ in brute.mentions(rows, TEAMS, CONTEXTS):
+        teams_of.setdefault(pid, set()).add(team)
+    counts = {}
+    for ts in teams_of.values():
+        for a in ts:
+            for b in ts:
+                if a < b:
+                    counts[(a, b)] = counts.get((a, b), 0) + 1
+    assert got == sorted((a, b, n) for (a, b), n in counts.items())
+    assert got
+
+
 def test_tag_columns(spark, lex):
     posts = spark.createDataFrame(POSTS, "id long, text string")
     got = {r.id: r for r in tag_posts(posts, lex, ["id"]).collect()}

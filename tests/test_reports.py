@@ -18,6 +18,7 @@ JOBS = [
     (P.recent_mentions, S.RECENT_MENTIONS),
     (P.contexts_per_team, S.CONTEXTS_PER_TEAM),
     (P.context_trend, S.CONTEXT_TREND),
+    (P.team_cooccurrence, S.TEAM_COOCCURRENCE),
     (P.top_words_per_team, S.TOP_WORDS_PER_TEAM),
     (P.recent_per_team, S.RECENT_PER_TEAM),
     (P.daily_mentions, S.DAILY_MENTIONS),
@@ -28,7 +29,11 @@ JOBS = [
 ]
 
 
-ODD_JOBS = [j for j in JOBS if j[0] in (P.mentions_of_posts, P.top_words, P.top_teams, P.recent_mentions)]
+ODD_JOBS = [
+    j
+    for j in JOBS
+    if j[0] in (P.mentions_of_posts, P.top_words, P.top_teams, P.recent_mentions, P.team_cooccurrence)
+]
 
 
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
