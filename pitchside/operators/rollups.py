@@ -127,3 +127,23 @@ def all_team_reports(m: DataFrame, teams: DataFrame, k: int = 50) -> DataFrame:
         .unionByName(ranking)
     )
     return out.withColumnRenamed("view", "team")
+
+
+def redelivered_copies(stored: DataFrame) -> DataFrame:
+    """(created_date, team, rows, mentions, extra_copies): stored rows, distinct
+    (post, team) mentions and the rows beyond the first copy of each, per day and
+    team.
+
+    An append-only load keeps every copy a topic redelivers; this sizes that
+    cost.  The first aggregation is keyed by the post as well, so a team holding
+    most of the rows still spreads over many tasks; the second sums one small
+    row per mention after a partial aggregation.
+    """
+    per_mention = stored.groupBy("created_date", "team", "tweet_id").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return per_mention.groupBy("created_date", "team").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("mentions"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
+    )

@@ -6,11 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pitchside.operators.rollups import redelivered_copies
 from pitchside.plans import reports as P
+from pitchside.plans.serving_jobs import load_mentions
 from pitchside.plans.common import lexicon
 from pitchside.plans.stream_jobs import enrich_to_sink, read_sink
 from pitchside.sources import serving as S
@@ -72,3 +76,35 @@ def test_stream_equals_batch_and_survives_restart(spark, tiny):
     _land(rows, landing, range(2, 4), 4)
     enrich_to_sink(spark, lex, landing, sink, ckpt)
     assert spark_rows(read_sink(spark, sink)) == batch
+
+
+def _copies_by_hand(rows):
+    per_mention = Counter((r.created_date, r.team, r.tweet_id) for r in rows)
+    out = {}
+    for (day, team, _), copies in per_mention.items():
+        n_rows, n_mentions, extra = out.get((day, team), (0, 0, 0))
+        out[(day, team)] = (n_rows + copies, n_mentions + 1, extra + copies - 1)
+    return sorted((k + v for k, v in out.items()), key=repr)
+
+
+def test_redelivered_copies_match_a_plain_count(spark, data_root):
+    # Made-up stored rows: a triple delivery, a null team, a null post id and a
+    # mention of one post for two teams.
+    d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
+    made_up = [
+        (1, "ARS", d1), (1, "ARS", d1), (1, "ARS", d1), (1, "CHE", d1),
+        (2, "ARS", d1), (3, None, d2), (3, None, d2), (None, "CHE", d2), (None, "CHE", d2),
+        (4, "CHE", d2),
+    ]
+    df = spark.createDataFrame(
+        [(None if i is None else Decimal(i), t, d) for i, t, d in made_up],
+        "tweet_id decimal(19,0), team string, created_date date",
+    )
+    got = sorted((tuple(r) for r in redelivered_copies(df).collect()), key=repr)
+    assert got == _copies_by_hand(df.collect())
+    assert (d1, "ARS", 4, 2, 2) in got
+
+    odd = f"{data_root}/odd"
+    stored = load_mentions(spark, odd, f"{_scratch()}/serving")
+    got = sorted((tuple(r) for r in redelivered_copies(stored).collect()), key=repr)
+    assert got == _copies_by_hand(stored.collect())
