@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, contamination, exact_copies, shards, token_counts
+from pitchside.llm import boilerplate, bpe, contamination, exact_copies, shards, site_style, token_counts, toxicity
 from pitchside.session import new_run_dir
 from pitchside.sources.tables import read_table
 
@@ -86,3 +86,34 @@ def document_tokens(
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed third of all ids, whose labels no model sees."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of those not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that several sites carry."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return boilerplate.cut_boilerplate(docs).select("doc_id", "source", "n_cut", "text")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    text = site_style.extract_text(pages)
+    return text.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
