@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import boilerplate, bpe, contamination, exact_copies, shards, site_style, token_counts, toxicity
+from pitchside.llm import (
+    boilerplate,
+    bpe,
+    contamination,
+    exact_copies,
+    shards,
+    similar,
+    site_style,
+    token_counts,
+    toxicity,
+)
 from pitchside.session import new_run_dir
 from pitchside.sources.tables import read_table
 
@@ -117,3 +127,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     text = site_style.extract_text(pages)
     return text.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word n-grams."""
+    return similar.similar_groups(read_table(spark, folder, "documents"), n=4, percent=85)
