@@ -26,7 +26,7 @@ from pitchside.llm.components import components
 #: n-grams whose frequency is known to the order; the others count as rare.
 FREQUENT = 1 << 17
 #: n-grams counted together by a task, and the least count there that is passed on.
-COUNTED, LEAST_COUNT = 1 << 22, 4
+COUNTED, LEAST_COUNT = 1 << 21, 4
 #: Parts that the suffix filter cuts a set into.
 PARTS = 32
 #: Bits of the filter that spares making sets which nobody compares (16 MB).
@@ -64,11 +64,37 @@ class Shingles:
         return np.unique(mixed.view(np.int64))
 
 
-def _over_texts(docs: DataFrame, n: int, schema: str, make: Callable) -> DataFrame:
-    """Runs ``make()(ids, texts' sets)`` per slice of rows; with None at the end of a task."""
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit per hash value of the ids: ``FILTER_BITS`` in all, however many ids there are."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    found = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in rows.toLocalIterator():
+        start = (r.bucket - 1) * len(r.bits)
+        found[start : start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return found
+
+
+def _over_texts(
+    docs: DataFrame, n: int, schema: str, make: Callable, ids: DataFrame | None = None
+) -> DataFrame:
+    """What ``make()(ids, shingles, texts)`` yields per slice of rows and, with texts of None, at a task's end.
+
+    With ``ids``, only for rows whose id is there, and perhaps for a few more, without moving any text.
+    """
+    bits = None if ids is None else docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+    if bits is not None:
+        docs = docs.filter("id is not null").withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, step = Shingles(n), make()
         for batch in batches:
+            if bits is not None:
+                bit = batch.column("bit").to_numpy()
+                passed = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
+                batch = batch.filter(pa.array(passed.astype(bool)))
             for part in slices(batch, "text"):
                 yield from step(part.column("id").to_pylist(), of, utf8_bytes(part.column("text")))
         yield from step([], of, None)
@@ -119,35 +145,10 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
     return _over_texts(docs, n, "id bigint, n bigint, digest binary, parts array<int>, ngram bigint, seen bigint", make)
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit per hash value of the ids: ``FILTER_BITS`` in all, however many ids there are."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
-    rows = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    found = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in rows.toLocalIterator():
-        start = (r.bucket - 1) * len(r.bits)
-        found[start : start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return found
-
-
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose id is in ``ids``, and perhaps a few more, without moving any text."""
-    bits = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column("_bit").to_numpy()
-            passed = (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1
-            yield batch.filter(pa.array(passed.astype(bool))).select(["id", "text"])
-
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    return docs.filter("id is not null").withColumn("_bit", bit).mapInArrow(run, "id bigint, text string")
-
-
-def _prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Per document, the n-grams of its prefix in order; the first ``rare`` are not frequent."""
+def _prefixes(
+    docs: DataFrame, ids: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]
+) -> DataFrame:
+    """Per document in ``ids``, the n-grams of its prefix in order; the first ``rare`` are not frequent."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def make():
@@ -179,7 +180,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: tuple[np.ndarray,
 
         return step
 
-    return _over_texts(docs, n, "id bigint, n bigint, ngrams array<bigint>, rare bigint", make)
+    return _over_texts(docs, n, "id bigint, n bigint, ngrams array<bigint>, rare bigint", make, ids)
 
 
 def _needed(n1: Column, n2: Column, percent: int) -> Column:
@@ -216,7 +217,7 @@ class _Verifier:
 
             return step
 
-        return _over_texts(_only(self.docs, ids), self.n, "id bigint, ngrams array<bigint>", make)
+        return _over_texts(self.docs, self.n, "id bigint, ngrams array<bigint>", make, ids)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of distinct ``pairs`` (u, v)."""
@@ -263,7 +264,8 @@ def similar_groups(
     classes = saved(
         real.groupBy("digest", "n").agg(F.min("id").alias("id"), F.first("parts").alias("parts")), "classes"
     )
-    entries = _prefixes(_only(docs, classes.select("id")), n, percent, frequent).select(
+    prefixes = saved(_prefixes(docs, classes.select("id"), n, percent, frequent), "prefixes")
+    entries = prefixes.select(
         "id", "n", "rare", F.posexplode("ngrams").alias("at", "ngram")
     )
     rare = entries.filter("at < rare").withColumn("others", F.count("*").over(Window.partitionBy("ngram")))
@@ -271,7 +273,7 @@ def similar_groups(
     shared = rare.unionByName(entries.filter("at >= rare")).drop("rare")
     shared = shared.join(classes.select("id", "n"), ["id", "n"], "left_semi")
     order = Window.partitionBy("id").orderBy("at", "n")
-    shared = saved(shared.withColumn("before", F.row_number().over(order) - 1), "prefixes")
+    shared = saved(shared.withColumn("before", F.row_number().over(order) - 1), "shared")
 
     verifier = _Verifier(docs, classes, n, percent)
     # The hub is the class with the fewest n-grams of its own before the shared one: the likely original.
