@@ -200,6 +200,13 @@ def _possible(percent: int) -> Column:
     return similar_length & (before + after >= _needed(n1, n2, percent))
 
 
+def _suffixes(percent: int) -> Column:
+    """Suffix filter: both sets are cut at the same places, and no part has more in common than its smaller side."""
+    least = F.zip_with("a.parts", "b.parts", lambda x, y: F.least(x, y))
+    most = F.aggregate(least, F.lit(0), lambda total, x: total + x)
+    return most >= _needed(F.col("a.n"), F.col("b.n"), percent)
+
+
 class _Verifier:
     """Compares pairs of classes by their whole sets."""
 
@@ -221,16 +228,10 @@ class _Verifier:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of distinct ``pairs`` (u, v)."""
-        for end in ("u", "v"):
-            size = self.classes.select(
-                F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parts").alias(f"parts_{end}")
-            )
-            pairs = pairs.join(size, end)
-        # Suffix filter: the sets are cut at the same places; no part can have more in common than its smaller side.
-        least = F.zip_with("parts_u", "parts_v", lambda a, b: F.least(a, b))
-        most = F.aggregate(least, F.lit(0), lambda total, x: total + x)
-        needed = _needed(F.col("n_u"), F.col("n_v"), self.percent)
-        pairs = saved(pairs.filter(most >= needed).select("u", "v", needed.alias("needed")), "pairs")
+        a, b = self.classes.alias("a"), self.classes.alias("b")
+        pairs = pairs.join(a, F.col("u") == F.col("a.id")).join(b, F.col("v") == F.col("b.id"))
+        needed = _needed(F.col("a.n"), F.col("b.n"), self.percent).alias("needed")
+        pairs = saved(pairs.filter(_suffixes(self.percent)).select("u", "v", needed), "pairs")
         ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
         sets = saved(self._sets(ids), "sets")
         for end in ("u", "v"):
@@ -273,7 +274,8 @@ def similar_groups(
     shared = rare.unionByName(entries.filter("at >= rare")).drop("rare")
     shared = shared.join(classes.select("id", "n"), ["id", "n"], "left_semi")
     order = Window.partitionBy("id").orderBy("at", "n")
-    shared = saved(shared.withColumn("before", F.row_number().over(order) - 1), "shared")
+    shared = shared.withColumns({"before": F.row_number().over(order) - 1, "previous": F.lag("ngram").over(order)})
+    shared = saved(shared, "shared")
 
     verifier = _Verifier(docs, classes, n, percent)
     # The hub is the class with the fewest n-grams of its own before the shared one: the likely original.
@@ -287,12 +289,18 @@ def similar_groups(
     known = components(links)
 
     named = shared.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    named = saved(named, "named")
     hub_of = hub.select("ngram", "id").join(known, "id", "left")
     hub_of = hub_of.select("ngram", F.coalesce("component", "id").alias("hub_component"))
-    outside = named.join(hub_of, "ngram").filter("component != hub_component")
-    across = outside.alias("a").join(named.alias("b"), "ngram").filter("a.component != b.component")
-    rest = _pairs(across.filter(_possible(percent))).join(tried, ["u", "v"], "left_anti")
+    named = saved(named.join(hub_of, "ngram").withColumn("outside", F.expr("component != hub_component")), "named")
+    mixed = named.filter("outside").select("ngram").distinct()
+    mixed = named.join(mixed, "ngram", "left_semi").join(classes.select("id", "parts"), "id")
+    mixed = saved(mixed.drop("hub_component"), "mixed")
+    # A pair that also shares the n-gram before this one has been met there.
+    first = F.expr("a.component != b.component and not coalesce(a.previous = b.previous, false)")
+    across = mixed.filter("outside").alias("a").join(
+        mixed.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & first & _possible(percent) & _suffixes(percent)
+    )
+    rest = _pairs(across).join(tried, ["u", "v"], "left_anti")
     found = components(links.unionByName(verifier.links(saved(rest, "other-pairs"))))
 
     members = texts.join(
