@@ -269,32 +269,34 @@ def similar_groups(
     entries = prefixes.select(
         "id", "n", "rare", F.posexplode("ngrams").alias("at", "ngram")
     )
-    rare = entries.filter("at < rare").withColumn("others", F.count("*").over(Window.partitionBy("ngram")))
-    rare = rare.filter("others > 1").drop("others")
-    shared = rare.unionByName(entries.filter("at >= rare")).drop("rare")
-    shared = shared.join(classes.select("id", "n"), ["id", "n"], "left_semi")
-    order = Window.partitionBy("id").orderBy("at", "n")
+    # The hub is the class that has the n-gram first: with the fewest rarer ones of its own, it is the likely original.
+    hub = F.min(F.struct("at", "id", "n"))
+    group = Window.partitionBy("ngram")
+    rare = entries.filter("at < rare").withColumns({"others": F.count("*").over(group), "hub": hub.over(group)})
+    frequent_ones = entries.filter("at >= rare")
+    frequent_ones = frequent_ones.join(frequent_ones.groupBy("ngram").agg(hub.alias("hub")), "ngram")
+    shared = rare.filter("others > 1").drop("others", "rare").unionByName(frequent_ones.drop("rare"))
+    shared = shared.join(classes.select("id"), "id", "left_semi")
+    order = Window.partitionBy("id").orderBy("at")
     shared = shared.withColumns({"before": F.row_number().over(order) - 1, "previous": F.lag("ngram").over(order)})
     shared = saved(shared, "shared")
 
     verifier = _Verifier(docs, classes, n, percent)
-    # The hub is the class with the fewest n-grams of its own before the shared one: the likely original.
-    hubs = saved(shared.groupBy("ngram").agg(F.min(F.struct("at", "id", "n", "before")).alias("hub")), "hubs")
-    hub = hubs.select("ngram", "hub.*")
-    tried = saved(
-        _pairs(shared.alias("a").join(hub.alias("b"), "ngram").filter("a.id != b.id").filter(_possible(percent))),
-        "hub-pairs",
+    spokes = shared.filter("id != hub.id").select(
+        F.struct("id", "n", "at", "before").alias("a"), F.expr("struct(hub.*, hub.at as before)").alias("b")
     )
+    tried = saved(_pairs(spokes.filter(_possible(percent))), "hub-pairs")
     links = verifier.links(tried)
     known = components(links)
 
-    named = shared.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    hub_of = hub.select("ngram", "id").join(known, "id", "left")
-    hub_of = hub_of.select("ngram", F.coalesce("component", "id").alias("hub_component"))
-    named = saved(named.join(hub_of, "ngram").withColumn("outside", F.expr("component != hub_component")), "named")
+    hub_known = known.select(F.col("id").alias("hub_id"), F.col("component").alias("hub_component"))
+    named = shared.withColumn("hub_id", F.col("hub.id")).drop("hub").join(known, "id", "left")
+    named = named.join(hub_known, "hub_id", "left").withColumn("component", F.coalesce("component", "id"))
+    outside = F.col("component") != F.coalesce("hub_component", "hub_id")
+    named = saved(named.withColumn("outside", outside).drop("hub_id", "hub_component"), "named")
     mixed = named.filter("outside").select("ngram").distinct()
     mixed = named.join(mixed, "ngram", "left_semi").join(classes.select("id", "parts"), "id")
-    mixed = saved(mixed.drop("hub_component"), "mixed")
+    mixed = saved(mixed, "mixed")
     # A pair that also shares the n-gram before this one has been met there.
     first = F.expr("a.component != b.component and not coalesce(a.previous = b.previous, false)")
     across = mixed.filter("outside").alias("a").join(
