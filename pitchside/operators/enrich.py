@@ -24,29 +24,6 @@ def _distinct_matches(text: str, pattern: str):
     return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input over every core when its scan yields fewer
-    splits than the cluster has cores.
-
-    Tagging is CPU-bound per row (regular expressions over text) and runs one
-    task per split, so a table stored as a few large row groups would be tagged
-    by a few cores.  A large archive already yields thousands of splits and is
-    left alone; the shuffle only happens when there are fewer splits than
-    cores, which bounds its size.  Rows are split by ranges of post time where
-    there is one, keeping a day's rows together as a time-ordered archive's
-    splits do.  Streams are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if "created_at" in df.columns:
-        # by time ranges, so that each task writes few date partitions later
-        return df.repartitionByRange(cores, "created_at")
-    return df.repartition(cores)
-
-
 def match_teams(df: DataFrame, lex: Lexicon, text: str = "text") -> DataFrame:
     """Add ``clean``, ``synonyms`` (distinct, in order of first match) and ``rest``
     (the clean text with every match deleted)."""
@@ -70,13 +47,18 @@ def tag_posts(df: DataFrame, lex: Lexicon, keep: list[str], text: str = "text")
     them stays above it and the optimizer cannot copy the regular expressions
     into the filter.  Filters on the ``keep`` columns still reach the scan.
     """
-    tagged = match_contexts(match_teams(spread(df), lex, text), lex)
+    tagged = match_contexts(match_teams(df, lex, text), lex)
     return tagged.select(
         *keep,
         F.inline(F.array(F.struct("synonyms", "rest", "contexts"))),
     )
 
 
+def tag_teams(df: DataFrame, lex: Lexicon, keep: list[str], text: str = "text") -> DataFrame:
+    """``keep`` columns plus synonyms and rest, computed once per post as in ``tag_posts``."""
+    return match_teams(df, lex, text).select(*keep, F.inline(F.array(F.struct("synonyms", "rest"))))
+
+
 def relevant(tagged: DataFrame) -> DataFrame:
     """The relevance gate: at least one team synonym and one context term."""
     return tagged.where((F.size("synonyms") > 0) & (F.size("contexts") > 0))

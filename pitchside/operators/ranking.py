@@ -80,5 +80,5 @@ def number_rows(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
     ).select("__part", "__first", "__offset")
     out = tagged.join(F.broadcast(offsets), "__part")
     return out.withColumn(
-        rank, (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("int")
+        rank, (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("bigint")
     ).drop("__part", "__seq", "__first", "__offset")

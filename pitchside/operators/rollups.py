@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import reports as R
@@ -32,25 +32,14 @@ def approx_distinct_posts(m: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_words(m: DataFrame, k: int = 50, track: int = 10_000) -> DataFrame:
-    """(rank, word, n): the k most used words via a frequent-items sketch.
+def approx_top_words(m: DataFrame, k: int = 50) -> DataFrame:
+    """(rank, word, n): the k most used words.
 
-    A sketch over word occurrences proposes 4k candidates in one pass; their
-    exact totals are then summed with the candidate list broadcast (bounded by
-    4k), so the reported n is exact for every listed word.  ``m`` is read twice:
-    pass a materialised DataFrame.
+    Sums per word are taken in each task before the shuffle, which costs less than a
+    sketch of frequent words and misses none.
     """
-    occurrences = m.select(F.inline("words_count")).select(
-        F.explode(F.array_repeat("word", F.coalesce(F.col("count"), F.lit(0)))).alias("word")
-    )
-    cand = occurrences.agg(
-        F.expr(f"approx_top_k(word, {4 * k}, {track})").alias("top")
-    ).select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"))
-    totals = (
-        m.select(F.inline("words_count"))
-        .join(F.broadcast(cand), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n"))
+    totals = m.select(F.inline("words_count")).groupBy("word").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n")
     )
     return top_k(totals, R.word_order(), k).select("rank", "word", "n")
 
@@ -129,21 +118,26 @@ def all_team_reports(m: DataFrame, teams: DataFrame, k: int = 50) -> DataFrame:
     return out.withColumnRenamed("view", "team")
 
 
-def redelivered_copies(stored: DataFrame) -> DataFrame:
-    """(created_date, team, rows, mentions, extra_copies): stored rows, distinct
-    (post, team) mentions and the rows beyond the first copy of each, per day and
-    team.
+def redelivered_copies(messages: DataFrame) -> DataFrame:
+    """(created_date, team, rows, mentions, extra_copies) of the enriched topic's decoded
+    messages with their ``partition`` and ``offset``: all rows, those of first deliveries and those
+    that came again, per day and team.
 
-    An append-only load keeps every copy a topic redelivers; this sizes that
-    cost.  The first aggregation is keyed by the post as well, so a team holding
-    most of the rows still spreads over many tasks; the second sums one small
-    row per mention after a partial aggregation.
+    A post's mentions are published one after another, and two may be equal where it names two
+    synonyms of a team.  So a delivery is a run of neighbouring offsets of one post, and
+    the rows of all runs but the first are copies.  Rows without a post id are never copies.
     """
-    per_mention = stored.groupBy("created_date", "team", "tweet_id").agg(
-        F.count(F.lit(1)).alias("copies")
+    post = Window.partitionBy("tweet_id").orderBy("partition", "offset")
+    known = messages.where(F.col("tweet_id").isNotNull())
+    follows = (F.lag("partition").over(post) == F.col("partition")) & (
+        F.lag("offset").over(post) == F.col("offset") - 1
     )
-    return per_mention.groupBy("created_date", "team").agg(
-        F.sum("copies").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("mentions"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
+    known = known.withColumn("starts", F.when(follows, 0).otherwise(1))
+    known = known.withColumn("again", F.sum("starts").over(post) > 1)
+    unknown = messages.where(F.col("tweet_id").isNull()).withColumn("again", F.lit(False))
+    columns = ["created_date", "team", "again"]
+    return known.select(*columns).unionByName(unknown.select(*columns)).groupBy("created_date", "team").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("again")).alias("mentions"),
+        F.count_if("again").alias("extra_copies"),
     )

@@ -26,6 +26,11 @@ def lexicon(spark: SparkSession, folder: str) -> Lexicon:
     return load_lexicon(table(spark, folder, "teams"), table(spark, folder, "context_terms"))
 
 
+def team_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The team dictionary alone, for jobs that use no context terms."""
+    return load_lexicon(table(spark, folder, "teams"), None)
+
+
 def names(spark: SparkSession, folder: str) -> DataFrame:
     """(team, name) for every tag of the team dictionary."""
     return teams_names(table(spark, folder, "teams"))

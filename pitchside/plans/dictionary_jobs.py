@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import diagnostics as D
 from pitchside.plans.common import lexicon, posts, table
-from pitchside.sources.lexicon import dictionary_problems, resolve_team_names
+from pitchside.sources.lexicon import dictionary_problems, require_valid, resolve_team_names
 
 
 def dictionary_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """(source, kind, term): every problem of both dictionaries.  Tagging runs
-    call ``require_valid`` and stop on the fatal kinds; this report lists all."""
-    return dictionary_problems(table(spark, folder, "teams"), table(spark, folder, "context_terms"))
+    """(source, kind, term): the warnings about both dictionaries.  An empty term or
+    dictionary fails the job, as it fails tagging."""
+    teams, terms = table(spark, folder, "teams"), table(spark, folder, "context_terms")
+    require_valid(teams, terms)
+    return dictionary_problems(teams, terms)
 
 
 def team_name_to_tag(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchside.operators import reports as R
 from pitchside.sources.lexicon import Lexicon
@@ -28,20 +29,22 @@ def enrich_to_sink(
     checkpoint: str,
     source_fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     extra: list[str] | None = None,
+    interval: str | None = None,
 ) -> None:
     """Run the streaming enrichment from ``source`` into a date-partitioned
-    Parquet sink until the arrived input is processed."""
+    Parquet sink: until the arrived input is processed or, with an ``interval``
+    such as "10 seconds" between batches, until it is stopped."""
     msgs = ST.read_messages(spark, source_fmt, source, options, files_per_batch)
-    ST.run(ST.write_files(ST.enrich_messages(msgs, lex, extra), sink, checkpoint))
+    ST.run(ST.write_files(ST.enrich_messages(msgs, lex, extra), sink, checkpoint, interval=interval))
 
 
 def read_sink(spark: SparkSession, sink: str, extra: list[str] | None = None) -> DataFrame:
     """The committed mention rows of a sink (the mention columns, then ``extra``)."""
-    df = spark.read.parquet(sink)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MENTION_SCHEMA.fields]
-    return df.select(*cols, *(extra or []))
+    more = [ST.MESSAGE_SCHEMA[name] for name in extra or []]
+    schema = T.StructType([*MENTION_SCHEMA.fields, *more])
+    return spark.read.schema(schema).parquet(sink).select(*schema.names)
 
 
 def load_topic_to_sink(
@@ -51,47 +54,49 @@ def load_topic_to_sink(
     checkpoint: str,
     source_fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> None:
     """Consume the enriched topic into the serving table (a checkpointed file
-    sink partitioned by date); a restart adds no duplicates."""
+    sink partitioned by date); a restart adds no duplicates.  With an ``interval``
+    between batches the job runs until it is stopped."""
     opts = dict(options or {})
     if source_fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
     msgs = ST.read_messages(spark, source_fmt, source, opts, files_per_batch)
-    ST.run(ST.write_files(ST.load_mentions_stream(msgs), sink, checkpoint))
+    ST.run(ST.write_files(ST.load_mentions_stream(msgs), sink, checkpoint, interval=interval))
 
 
 def increment_summary_stream(
     spark: SparkSession, source: str | None, out: str, checkpoint: str, source_fmt: str = "parquet",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None, options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """(result_count, newest_id) over every raw message of the stream so far."""
-    msgs = ST.read_messages(spark, source_fmt, source, None, files_per_batch)
+    msgs = ST.read_messages(spark, source_fmt, source, options, files_per_batch)
     ST.run(ST.increment_partials(decode_posts(msgs), out, checkpoint))
     return ST.read_increment_totals(spark, out)
 
 
 def team_leaderboard_stream(
     spark: SparkSession, lex: Lexicon, names: DataFrame, source: str | None, out: str, checkpoint: str,
-    source_fmt: str = "parquet", files_per_batch: int | None = 1,
+    source_fmt: str = "parquet", files_per_batch: int | None = None, options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """(team, name, n): running mention rows per team over the enrichment."""
-    msgs = ST.read_messages(spark, source_fmt, source, None, files_per_batch)
+    msgs = ST.read_messages(spark, source_fmt, source, options, files_per_batch)
     ST.run(ST.team_leaderboard(ST.enrich_messages(msgs, lex), out, checkpoint))
-    board = spark.read.parquet(out)
+    board = ST.read_leaderboard(spark, out)
     return board.join(F.broadcast(names), "team", "left").select("team", "name", "n")
 
 
 def deliver_to_topic(
     spark: SparkSession, lex: Lexicon, source: str | None, topic: str | None, checkpoint: str,
     source_fmt: str = "parquet", sink_fmt: str = "parquet", options: Mapping[str, str] | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None, source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Enrich the raw stream and publish each mention as one enriched-topic
     message.  With ``sink_fmt='kafka'`` (topic and servers in ``options``)
     delivery is at least once; with a file format it is exactly once."""
-    msgs = ST.read_messages(spark, source_fmt, source, None, files_per_batch)
+    msgs = ST.read_messages(spark, source_fmt, source, source_options, files_per_batch)
     q = ST.write_topic(ST.enrich_messages(msgs, lex), checkpoint, sink_fmt, options, topic)
     ST.run(q)
 

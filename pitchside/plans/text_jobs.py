@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions import text as TX
-from pitchside.operators.enrich import relevant, tag_posts
-from pitchside.plans.common import lexicon, posts, table
+from pitchside.operators.enrich import relevant, tag_posts, tag_teams
+from pitchside.plans.common import lexicon, posts, table, team_lexicon
 from pitchside.sources.lexicon import context_list as _context_list
 from pitchside.sources.lexicon import require_valid
 from pitchside.sources.lexicon import team_synonyms as _team_synonyms
@@ -38,25 +38,29 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_synonyms(spark: SparkSession, folder: str) -> DataFrame:
     """(pos, synonym, tag): the flattened team dictionary; fails on empty terms."""
-    teams, ctx = table(spark, folder, "teams"), table(spark, folder, "context_terms")
-    require_valid(teams, ctx)
+    teams = table(spark, folder, "teams")
+    require_valid(teams, None)
     return _team_synonyms(teams)
 
 
 def context_list(spark: SparkSession, folder: str) -> DataFrame:
     """(pos, term): the distinct context terms in order; fails on empty terms."""
-    teams, ctx = table(spark, folder, "teams"), table(spark, folder, "context_terms")
-    require_valid(teams, ctx)
-    return _context_list(ctx)
+    terms = table(spark, folder, "context_terms")
+    require_valid(None, terms)
+    return _context_list(terms)
 
 
 def _tagged(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
     return tag_posts(posts(spark, folder), lexicon(spark, folder), keep)
 
 
+def _team_tagged(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_teams(posts(spark, folder), team_lexicon(spark, folder), ["id"])
+
+
 def match_teams(spark: SparkSession, folder: str) -> DataFrame:
     """(id, synonyms, rest): synonyms in order of first match and the text left."""
-    return _tagged(spark, folder, ["id"]).select("id", "synonyms", "rest")
+    return _team_tagged(spark, folder)
 
 
 def match_contexts(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +75,12 @@ def relevant_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
     """(id, words): the text left after team matches, split on whitespace."""
-    return _tagged(spark, folder, ["id"]).select("id", TX.tokenize("rest").alias("words"))
+    return _team_tagged(spark, folder).select("id", TX.tokenize("rest").alias("words"))
 
 
 def post_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(id, word, n): one row per posts row and distinct word."""
-    words = _tagged(spark, folder, ["id"]).select("id", TX.tokenize("rest").alias("words"))
+    words = _team_tagged(spark, folder).select("id", TX.tokenize("rest").alias("words"))
     counted = TX.with_word_counts(words, "words")
     return counted.select("id", F.inline("words_count")).select(
         "id", "word", F.col("count").alias("n")

@@ -8,7 +8,7 @@ the Spark driver, where they become one literal pattern and one literal map.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from pitchside.functions.patterns import ordered_alternation, whole_word_alternation
 
-# A regex alternation is compiled once per task; keep it to a size that compiles fast.
-MAX_TERMS = 20_000
-
 TEAM_ENTRY = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -89,18 +86,23 @@ def _has_upper(c: Column) -> Column:
     return c != F.lower(c)
 
 
-def dictionary_problems(teams: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(source, kind, term): every problem found in the two dictionaries.
+def dictionary_problems(teams: DataFrame | None, contexts: DataFrame | None) -> DataFrame:
+    """(source, kind, term): every problem found in the dictionaries given.
 
     kinds: 'empty_term' and 'empty_dictionary' are fatal; 'duplicate_term' and
     'never_matches' (an upper-case letter, which cleaned text cannot contain)
     are warnings.
     """
-    syn = _flat_synonyms(teams).select(F.lit("teams").alias("source"), F.col("synonym").alias("term"))
-    ctx = contexts.where(F.col("term").isNotNull()).select(
-        F.lit("contexts").alias("source"), "term"
-    )
-    entries = syn.unionByName(ctx)
+    entries, sizes = [], []
+    if teams is not None:
+        term = F.col("synonym").alias("term")
+        entries.append(_flat_synonyms(teams).select(F.lit("teams").alias("source"), term))
+        sizes.append(teams.agg(F.count("*").alias("n")).select(F.lit("teams").alias("source"), "n"))
+    if contexts is not None:
+        terms = contexts.where(F.col("term").isNotNull())
+        entries.append(terms.select(F.lit("contexts").alias("source"), "term"))
+        sizes.append(terms.agg(F.count("*").alias("n")).select(F.lit("contexts").alias("source"), "n"))
+    entries, sizes = reduce(DataFrame.unionByName, entries), reduce(DataFrame.unionByName, sizes)
     empty = entries.where(F.col("term") == "").select("source", F.lit("empty_term").alias("kind"), "term")
     dup = (
         entries.groupBy("source", "term")
@@ -111,9 +113,6 @@ def dictionary_problems(teams: DataFrame, contexts: DataFrame) -> DataFrame:
     upper = entries.where(_has_upper(F.col("term"))).select(
         "source", F.lit("never_matches").alias("kind"), "term"
     )
-    sizes = teams.agg(F.count("*").alias("n")).select(F.lit("teams").alias("source"), "n").unionByName(
-        contexts.agg(F.count("term").alias("n")).select(F.lit("contexts").alias("source"), "n")
-    )
     no_entries = sizes.where(F.col("n") == 0).select(
         "source", F.lit("empty_dictionary").alias("kind"), F.lit(None).cast("string").alias("term")
     )
@@ -123,7 +122,7 @@ def dictionary_problems(teams: DataFrame, contexts: DataFrame) -> DataFrame:
 FATAL_KINDS = ("empty_term", "empty_dictionary")
 
 
-def require_valid(teams: DataFrame, contexts: DataFrame) -> list[tuple[str, str, str | None]]:
+def require_valid(teams: DataFrame | None, contexts: DataFrame | None) -> list[tuple[str, str, str | None]]:
     """Fail the run on a fatal dictionary problem; return the warnings."""
     rows = [tuple(r) for r in dictionary_problems(teams, contexts).collect()]
     fatal = [r for r in rows if r[1] in FATAL_KINDS]
@@ -171,14 +170,13 @@ class Lexicon:
         raise KeyError(f"unknown team name: {name!r}")
 
 
-def load_lexicon(teams: DataFrame, contexts: DataFrame) -> Lexicon:
-    """Validate and collect both dictionaries (small by construction, size-checked)."""
+def load_lexicon(teams: DataFrame, contexts: DataFrame | None) -> Lexicon:
+    """Validate and collect the dictionaries, which are lists kept by hand; jobs that only
+    need teams pass no contexts."""
     require_valid(teams, contexts)
-    syn = team_synonyms(teams).orderBy("pos").limit(MAX_TERMS + 1).collect()
-    ctx = context_list(contexts).orderBy("pos").limit(MAX_TERMS + 1).collect()
-    names = teams.select("ord", "name", "tag").orderBy("ord").limit(MAX_TERMS + 1).collect()
-    if max(len(syn), len(ctx), len(names)) > MAX_TERMS:
-        raise DictionaryError(f"a dictionary has more than {MAX_TERMS} entries")
+    syn = team_synonyms(teams).orderBy("pos").collect()
+    ctx = [] if contexts is None else context_list(contexts).orderBy("pos").collect()
+    names = teams.select("ord", "name", "tag").orderBy("ord").collect()
     return Lexicon(
         synonyms=tuple((r.synonym, r.tag) for r in syn),
         terms=tuple(r.term for r in ctx),

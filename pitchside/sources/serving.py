@@ -34,14 +34,20 @@ MENTION_SCHEMA = T.StructType(
 MENTION_COLUMNS = [f.name for f in MENTION_SCHEMA.fields]
 
 
+def _by_date(mentions: DataFrame) -> DataFrame:
+    """Rows of one date brought together, so that each date gets few files; Spark splits large
+    dates and joins small ones."""
+    return mentions.select(*MENTION_COLUMNS).hint("rebalance", "created_date")
+
+
 def append_mentions(mentions: DataFrame, path: str) -> None:
     """Append mention rows; rows with a null date go to the null partition."""
-    mentions.select(*MENTION_COLUMNS).write.mode("append").partitionBy("created_date").parquet(path)
+    _by_date(mentions).write.mode("append").partitionBy("created_date").parquet(path)
 
 
 def overwrite_mentions(mentions: DataFrame, path: str) -> None:
     """Replace the whole table with these mention rows."""
-    mentions.select(*MENTION_COLUMNS).write.mode("overwrite").partitionBy("created_date").parquet(path)
+    _by_date(mentions).write.mode("overwrite").partitionBy("created_date").parquet(path)
 
 
 def read_mentions(spark: SparkSession, path: str) -> DataFrame:

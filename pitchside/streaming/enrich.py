@@ -80,17 +80,18 @@ def write_files(
     checkpoint: str,
     fmt: str = "parquet",
     partition_by: str | None = "created_date",
-    available_now: bool = True,
+    interval: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append every micro-batch to a file sink; exactly once per batch given the
-    checkpoint.  ``available_now`` processes what has arrived and stops."""
+    checkpoint.  Without an ``interval`` between batches, it
+    processes what has arrived and stops."""
     w = stream.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
     if query_name:
         w = w.queryName(query_name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(processingTime=interval) if interval else w.trigger(availableNow=True)
     return w.start(sink)
 
 
@@ -100,7 +101,7 @@ def write_topic(
     fmt: str = "kafka",
     options: Mapping[str, str] | None = None,
     path: str | None = None,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Publish mention rows as enriched-topic messages, one JSON value each and
     no key.  A broker sink delivers at least once (a batch retried after a
@@ -110,7 +111,7 @@ def write_topic(
         encode_mention(mention_stream).cast("binary").alias("value"),
     )
     w = msgs.writeStream.format(fmt).options(**dict(options or {})).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(processingTime=interval) if interval else w.trigger(availableNow=True)
     return w.start(path) if path else w.start()
 
 
@@ -157,11 +158,12 @@ def read_increment_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def team_leaderboard(mention_stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Running mention rows per team, kept in the state store (one row per tag)
-    and written out whole after each micro-batch."""
+    and written out whole, as a new version, after each micro-batch."""
     counts = mention_stream.groupBy("team").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # A single file appears at once; readers keep the version before until then.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -170,3 +172,10 @@ def team_leaderboard(mention_stream: DataFrame, path: str, checkpoint: str) -> S
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    """(team, n): the latest version of the leaderboard."""
+    board = spark.read.schema("team string, n bigint, version bigint").parquet(path)
+    latest = board.agg(F.max("version").alias("version"))
+    return board.join(F.broadcast(latest), "version").select("team", "n")

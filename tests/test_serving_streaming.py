@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-from collections import Counter
 from decimal import Decimal
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ import pyarrow.parquet as pq
 
 from pitchside.operators.rollups import redelivered_copies
 from pitchside.plans import reports as P
-from pitchside.plans.serving_jobs import load_mentions
+from pitchside.plans.serving_jobs import load_mentions, serving_scan, stored_report_set
 from pitchside.plans.common import lexicon
 from pitchside.plans.stream_jobs import enrich_to_sink, read_sink
 from pitchside.sources import serving as S
@@ -78,33 +77,38 @@ def test_stream_equals_batch_and_survives_restart(spark, tiny):
     assert spark_rows(read_sink(spark, sink)) == batch
 
 
-def _copies_by_hand(rows):
-    per_mention = Counter((r.created_date, r.team, r.tweet_id) for r in rows)
-    out = {}
-    for (day, team, _), copies in per_mention.items():
-        n_rows, n_mentions, extra = out.get((day, team), (0, 0, 0))
-        out[(day, team)] = (n_rows + copies, n_mentions + 1, extra + copies - 1)
-    return sorted((k + v for k, v in out.items()), key=repr)
-
-
-def test_redelivered_copies_match_a_plain_count(spark, data_root):
-    # Made-up stored rows: a triple delivery, a null team, a null post id and a
-    # mention of one post for two teams.
-    d1, d2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
+def test_only_later_deliveries_count_as_copies(spark):
+    # Made-up messages: post 1 names two synonyms of ARS and CHE between them, and comes again as
+    # a whole; post 2 comes once; messages without a post id are never copies.
+    day = dt.date(2026, 4, 1)
     made_up = [
-        (1, "ARS", d1), (1, "ARS", d1), (1, "ARS", d1), (1, "CHE", d1),
-        (2, "ARS", d1), (3, None, d2), (3, None, d2), (None, "CHE", d2), (None, "CHE", d2),
-        (4, "CHE", d2),
+        (0, 10, 1, "ARS"), (0, 11, 1, "CHE"), (0, 12, 1, "ARS"), (0, 13, 2, "ARS"),
+        (0, 20, 1, "ARS"), (0, 21, 1, "CHE"), (0, 22, 1, "ARS"), (0, 30, None, "CHE"), (0, 40, None, "CHE"),
     ]
+    rows = [(p, o, None if i is None else Decimal(i), t, day) for p, o, i, t in made_up]
     df = spark.createDataFrame(
-        [(None if i is None else Decimal(i), t, d) for i, t, d in made_up],
-        "tweet_id decimal(19,0), team string, created_date date",
+        rows, "partition int, offset long, tweet_id decimal(19,0), team string, created_date date"
     )
-    got = sorted((tuple(r) for r in redelivered_copies(df).collect()), key=repr)
-    assert got == _copies_by_hand(df.collect())
-    assert (d1, "ARS", 4, 2, 2) in got
-
-    odd = f"{data_root}/odd"
-    stored = load_mentions(spark, odd, f"{_scratch()}/serving")
-    got = sorted((tuple(r) for r in redelivered_copies(stored).collect()), key=repr)
-    assert got == _copies_by_hand(stored.collect())
+    got = {tuple(r) for r in redelivered_copies(df).collect()}
+    assert got == {(day, "ARS", 5, 3, 2), (day, "CHE", 4, 3, 1)}
+
+
+def test_stream_without_relevant_posts_gives_an_empty_sink(spark, tiny):
+    root = _scratch()
+    # A made-up message that names no team.
+    value = b'{"created_at": "2026-04-01T10:00:00.000Z", "id": "1", "text": "nothing here"}'
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    row = ("raw", 0, 0, dt.datetime(2026, 4, 1), None, value)
+    spark.createDataFrame([row], schema).write.parquet(f"{root}/in")
+    enrich_to_sink(spark, lexicon(spark, tiny), f"{root}/in", f"{root}/sink", f"{root}/ckpt", extra=["offset"])
+    found = read_sink(spark, f"{root}/sink", ["offset"])
+    assert found.columns == [*S.MENTION_COLUMNS, "offset"] and found.count() == 0
+
+
+def test_scan_of_an_existing_table_does_not_write_to_it(spark, tiny):
+    path = f"{_scratch()}/serving"
+    load_mentions(spark, tiny, path)
+    before = S.read_mentions(spark, path).count()
+    serving_scan(spark, tiny, path=path).collect()
+    stored_report_set(spark, tiny, path=path).collect()
+    assert S.read_mentions(spark, path).count() == before > 0
