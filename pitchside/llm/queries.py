@@ -87,12 +87,14 @@ def document_tokens(
     spark: SparkSession, folder: str, tokenizers: str | None = None, cache: str | None = None
 ) -> DataFrame:
     """The length of every document in bytes and tokens.  ``cache`` keeps counts for later runs."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    # Sizes are taken first, so that the texts need not follow the counts through a join.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", size)
     cache = cache or new_run_dir(spark, "token-counts")
     counted = token_counts.count_tokens(docs, _vocabulary(tokenizers), cache)
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_bytes",
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )

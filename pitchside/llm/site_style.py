@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import append_columns, slices
+from pitchside.llm.common import append_columns, saved, slices
 
 #: Different pages of a host that must have a node before its importance counts.
 LEAST_PAGES = 10
@@ -184,7 +184,7 @@ def site_template(pages: DataFrame) -> DataFrame:
     seen = pages.select("host", "html").mapInArrow(
         nodes, "host string, node bigint, shown bigint, is_text boolean, page bigint"
     )
-    seen = seen.distinct()
+    seen = saved(seen.distinct(), "site-nodes")  # read three times below
     shown = seen.groupBy("host", "node", "is_text", "shown").agg(F.count("*").alias("k"))
     # An element has one layout per page, mostly; a text node may have many texts there.
     pages_with = seen.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("m"))
