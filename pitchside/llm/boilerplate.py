@@ -23,8 +23,8 @@ def _lines(df: DataFrame, words: int) -> DataFrame:
     """Digests (two independent 64-bit ones) of each document's lines, without outer white space."""
     lines = df.select("id", "row", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
-    long_enough = F.size(F.split("line", " ")) >= words
-    return lines.filter(long_enough).select(
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    return lines.filter(spaces >= words - 1).select(
         "id", "row", "site", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")
     )
 
@@ -33,10 +33,16 @@ def spread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     """Lines on at least ``sites`` sites, as digests ``a`` and ``b`` with the smallest id that has them.
 
     Sketches merge before the shuffle, so a line of a third of all documents costs one small row per
-    task.  Only lines whose estimate could be on either side of the limit are counted exactly.
+    task.  Lines of a single site, which are most, get no sketch.  Only lines whose estimate could be on
+    either side of the limit are counted exactly.
     """
+    sketched = lines
+    if sites > 1:
+        key = F.xxhash64("site")
+        ends = lines.groupBy("a", "b").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        sketched = lines.join(ends.filter("low != high").select("a", "b"), ["a", "b"], "left_semi")
     estimates = saved(
-        lines.groupBy("a", "b")
+        sketched.groupBy("a", "b")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH)).alias("sites"), F.min("id").alias("first"))
         .filter(F.col("sites") >= sites * (1 - MARGIN)),
         "line-sites",
@@ -77,7 +83,7 @@ def cut_boilerplate(
         F.coalesce(site.cast("string"), F.lit("")).alias("site"),
         df[text].alias("text"),
     )
-    lines = _lines(docs, words)
+    lines = saved(_lines(docs, words), "lines")  # read four times below
     cuts = (
         lines.join(spread_lines(lines, sites), ["a", "b"])
         .filter("id != first")
