@@ -20,17 +20,18 @@ ID_FORM = r"^[0-9]{1,19}$"
 # A stored word count is an integer written as decimal digits.
 COUNT_FORM = r"^-?[0-9]{1,10}$"
 
+# Fields read as variants keep their JSON type, and one of a wrong type spoils no other field.
 RAW_POST = T.StructType(
     [
         T.StructField("created_at", T.StringType()),
         T.StructField("id", T.StringType()),
-        T.StructField("text", T.StringType()),
+        T.StructField("text", T.VariantType()),
     ]
 )
 
 SEARCH_BODY = T.StructType(
     [
-        T.StructField("data", T.ArrayType(RAW_POST)),
+        T.StructField("data", T.VariantType()),
         T.StructField(
             "meta",
             T.StructType(
@@ -48,15 +49,8 @@ WIRE_MENTION = T.StructType(
     [
         T.StructField("created_at", T.StringType()),
         T.StructField("tweet_id", T.StringType()),
-        T.StructField(
-            "words_count",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("word", T.StringType()), T.StructField("count", T.StringType())]
-                )
-            ),
-        ),
-        T.StructField("contexts", T.ArrayType(T.StringType())),
+        T.StructField("words_count", T.VariantType()),
+        T.StructField("contexts", T.VariantType()),
         T.StructField("team", T.StringType()),
     ]
 )
@@ -99,14 +93,37 @@ def parse_count(s: Column | str) -> Column:
     return F.when(c.rlike(COUNT_FORM), c.try_cast("int"))
 
 
+def _text(v: Column) -> Column:
+    """A variant as text if it is a JSON string; else null."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def _elements(v: Column) -> Column:
+    """The elements of a variant that is a JSON array; else null."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def _post_fields(p: Column) -> list[Column]:
     return [
         parse_iso_utc(p["created_at"]).alias("created_at"),
         parse_id(p["id"]).alias("id"),
-        p["text"].alias("text"),
+        _text(p["text"]).alias("text"),
     ]
 
 
+def page_posts(body: Column) -> Column:
+    """The posts of a parsed search response: an array of (id, created_at, text), one per element of
+    its data, whatever the element is."""
+    return F.transform(
+        _elements(body["data"]),
+        lambda p: F.struct(
+            parse_id(F.try_variant_get(p, "$.id", "string")).alias("id"),
+            parse_iso_utc(F.try_variant_get(p, "$.created_at", "string")).alias("created_at"),
+            _text(F.try_variant_get(p, "$.text", "variant")).alias("text"),
+        ),
+    )
+
+
 def decode_posts(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Raw post messages to (keep..., created_at, id decimal(19,0), text).
 
@@ -183,14 +200,7 @@ def unnest_search_pages(pages: DataFrame) -> DataFrame:
     body = F.from_json(F.col("body"), _with_corrupt(SEARCH_BODY), _JSON_IN)
     ok = pages.where(F.col("status") == 200).select("page_id", body.alias("b"))
     ok = ok.where(_is_object(F.col("b")) & (parse_count(F.col("b.meta.result_count")) > 0))
-    posts = ok.select("page_id", F.explode("b.data").alias("p"))
-    p = F.col("p")
-    return posts.select(
-        "page_id",
-        parse_id(p["id"]).alias("id"),
-        parse_iso_utc(p["created_at"]).alias("created_at"),
-        p["text"].alias("text"),
-    )
+    return ok.select("page_id", F.inline(page_posts(F.col("b"))))
 
 
 def encode_mention(m: DataFrame) -> Column:
@@ -225,15 +235,18 @@ def decode_mentions(messages: DataFrame, value: str = "value", keep: list[str] |
     # A value that is not a JSON object gives a row of nulls.
     m = F.when(_is_object(F.col("__m")), F.col("__m"))
     words = F.transform(
-        m["words_count"],
-        lambda x: F.struct(x["word"].alias("word"), parse_count(x["count"]).alias("count")),
+        _elements(m["words_count"]),
+        lambda x: F.struct(
+            F.try_variant_get(x, "$.word", "string").alias("word"),
+            parse_count(F.try_variant_get(x, "$.count", "string")).alias("count"),
+        ),
     )
     out = staged.select(
         *keep,
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_id(m["tweet_id"]).alias("tweet_id"),
         words.alias("words_count"),
-        m["contexts"].alias("contexts"),
+        F.try_variant_get(m["contexts"], "$", "array<string>").alias("contexts"),
         m["team"].alias("team"),
     )
     return out.withColumn("created_date", utc_date("created_at"))

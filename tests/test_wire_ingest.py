@@ -53,6 +53,38 @@ def test_dirty_raw_messages(spark):
     assert (got[5].id, got[5].created_at, got[5].text) == (None, None, None)
 
 
+def test_a_field_of_a_wrong_type_is_null_on_its_own(spark):
+    # Made-up messages: valid JSON objects whose fields have unexpected types.
+    posts = ['{"id": "1", "text": 12}', '{"id": "2", "text": {"a": 1}}', '{"id": {"a": 1}, "text": "12"}']
+    msgs = spark.createDataFrame([(v,) for v in posts], "value string")
+    assert [(r.id, r.text) for r in wire.decode_posts(msgs).collect()] == [(1, None), (2, None), (None, "12")]
+
+    mentions = [
+        '{"tweet_id": 1, "words_count": "x", "contexts": ["gol"], "team": "a"}',
+        '{"tweet_id": 2, "words_count": [{"word": "w", "count": "3"}, 7], "contexts": "gol", "team": "a"}',
+    ]
+    rows = wire.decode_mentions(spark.createDataFrame([(v,) for v in mentions], "value string")).collect()
+    assert [(r.tweet_id, r.words_count, r.contexts, r.team) for r in rows] == [
+        (1, None, ["gol"], "a"),
+        (2, [("w", 3), (None, None)], None, "a"),
+    ]
+
+
+def test_a_malformed_post_spoils_neither_its_page_nor_the_poll(spark):
+    # Made-up search responses.
+    time = dt.datetime(2026, 4, 1)
+    page = '{"data": [{"id": "5", "text": "a"}, 3, {"id": "4", "text": 9}], "meta": {"newest_id": "5", "result_count": 3}}'
+    no_data = '{"meta": {"newest_id": "6", "result_count": 1}}'
+    pages = spark.createDataFrame(
+        [(1, time, 200, page), (2, time, 200, no_data), (3, time, 429, None)],
+        "page_id long, requested_at timestamp, status int, body string",
+    )
+    found = [(r.page_id, r.id, r.text) for r in wire.unnest_search_pages(pages).collect()]
+    assert found == [(1, 5, "a"), (1, None, None), (1, 4, None)]
+    polls = I.replay_polls(pages).orderBy("poll").collect()
+    assert [(r.accepted, r.cursor_after) for r in polls] == [(3, 5), (0, 6), (0, 6)]
+
+
 def test_increment_cap_and_summary(spark, odd):
     posts = read_table(spark, odd, "posts")
     pdf = posts.select("id", "collected_at").toPandas()
