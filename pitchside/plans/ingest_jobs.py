@@ -4,6 +4,7 @@ summaries, the replay of archived polls, and publishing raw messages."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,26 +91,38 @@ def publish_messages(messages: DataFrame, path: str, extra: list[str] | None = N
     ).parquet(path)
 
 
+def _publish_run(
+    spark: SparkSession, messages: DataFrame, topic_path: str | None, extra: list[str] | None = None
+) -> DataFrame:
+    """Publish ``messages``, to ``topic_path`` too if given, and return just these as read back."""
+    path = new_run_dir(spark, "raw-topic")
+    publish_messages(messages, path, extra)
+    written = spark.read.parquet(path)
+    if topic_path:
+        publish_messages(written, topic_path, extra)
+    return written
+
+
 def publish_posts(spark: SparkSession, folder: str, topic_path: str | None = None, **selection) -> DataFrame:
     """Publish the ingest selection as raw messages and return them decoded back:
     (id, created_at, text)."""
-    path = topic_path or new_run_dir(spark, "raw-topic")
     sel = ingest_selection(spark, folder, **selection)
-    publish_messages(sel.select(wire.encode_post("created_at", "id", "text").alias("value")), path)
-    back = spark.read.parquet(path)
+    back = _publish_run(spark, sel.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
     return wire.decode_posts(back).select("id", "created_at", "text")
 
 
 def ingest_search_pages(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
     """Publish every post of the archived non-empty pages as a raw message and
-    return them decoded back with their page: (page_id, id, created_at, text).
-    The poll replay's final cursor is kept in ``ingest_search_pages.last_cursor``."""
-    path = topic_path or new_run_dir(spark, "raw-topic")
-    pages = table(spark, folder, "search_pages")
-    found = wire.unnest_search_pages(pages)
-    publish_messages(
-        found.select("page_id", wire.encode_post("created_at", "id", "text").alias("value")), path, ["page_id"]
-    )
-    ingest_search_pages.last_cursor = I.final_cursor(I.replay_polls(pages))
-    back = spark.read.parquet(path)
+    return them decoded back with their page: (page_id, id, created_at, text)."""
+    found = wire.unnest_search_pages(table(spark, folder, "search_pages"))
+    messages = found.select("page_id", wire.encode_post("created_at", "id", "text").alias("value"))
+    back = _publish_run(spark, messages, topic_path, ["page_id"])
     return wire.decode_posts(back, keep=["page_id"]).select("page_id", "id", "created_at", "text")
+
+
+def ingest_with_cursor(
+    spark: SparkSession, folder: str, topic_path: str | None = None
+) -> tuple[DataFrame, Decimal | None]:
+    """The rows of ``ingest_search_pages`` and the cursor from which the next run polls."""
+    polls = incremental_ingest(spark, folder)
+    return ingest_search_pages(spark, folder, topic_path), I.final_cursor(polls)

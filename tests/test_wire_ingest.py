@@ -9,7 +9,7 @@ import json
 from pitchside.operators import ingest as I
 from pitchside.plans import reports as P
 from pitchside.plans import wire_jobs as W
-from pitchside.plans.ingest_jobs import cursor_filter
+from pitchside.plans.ingest_jobs import cursor_filter, ingest_with_cursor
 from pitchside.sources import wire
 from pitchside.sources.tables import read_table
 from tests.compare import spark_rows
@@ -85,6 +85,22 @@ def test_a_malformed_post_spoils_neither_its_page_nor_the_poll(spark):
     assert [(r.accepted, r.cursor_after) for r in polls] == [(3, 5), (0, 6), (0, 6)]
 
 
+def test_publishing_returns_only_the_posts_of_its_run(spark, tmp_path):
+    # Made-up search responses.
+    time = dt.datetime(2026, 4, 1)
+    body = '{"data": [{"id": "5", "text": "a"}, {"id": "4", "text": "b"}], "meta": {"newest_id": "5", "result_count": 2}}'
+    pages = spark.createDataFrame(
+        [(1, time, "q", 200, body)], "page_id long, requested_at timestamp, query string, status int, body string"
+    )
+    pages.write.parquet(str(tmp_path / "search_pages.parquet"))
+    topic = str(tmp_path / "topic")
+    for run in (1, 2):
+        rows, cursor = ingest_with_cursor(spark, str(tmp_path), topic)
+        assert sorted((r.id, r.text) for r in rows.collect()) == [(4, "b"), (5, "a")]
+        assert cursor == 5
+        assert spark.read.parquet(topic).count() == 2 * run
+
+
 def test_increment_cap_and_summary(spark, odd):
     posts = read_table(spark, odd, "posts")
     pdf = posts.select("id", "collected_at").toPandas()
