@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.times import day_start, permalink, utc_date, utc_hour
 from pitchside.operators.ranking import rank_bounded, top_k, top_k_per_group
+from pitchside.session import snapshot
 
 DEFAULT_URL = "https://posts.example/status/{tweet_id}"
 
@@ -180,6 +181,27 @@ def top_words_per_team(m: DataFrame, k: int | None = 50) -> DataFrame:
     return ranked.select("team", "rank", "word", "n")
 
 
+def distinctive_words(m: DataFrame, k: int = 20) -> DataFrame:
+    """(team, rank, word, n, score): the k words that each team's mentions use most beyond what the
+    other teams' do, by log-likelihood ratio; ``n`` counts the word in the team's mentions."""
+    counts = m.select("team", F.inline("words_count")).groupBy("team", "word").agg(F.sum("count").alias("n"))
+    counts = snapshot(counts.where("n > 0"))  # read twice below
+    # One row per team of the dictionary.
+    sizes = counts.groupBy("team").agg(F.sum("n").alias("own"))
+    sizes = sizes.withColumn("others", F.sum("own").over(Window.partitionBy()) - F.col("own"))
+    elsewhere = F.sum("n").over(Window.partitionBy("word")) - F.col("n")
+    words = counts.withColumn("elsewhere", elsewhere).join(F.broadcast(sizes), "team")
+
+    a, b, own, others = (F.col(c).cast("decimal(19,0)") for c in ("n", "elsewhere", "own", "others"))
+    words = words.where(a * others > b * own)
+    a, b, own, others = (F.col(c).cast("double") for c in ("n", "elsewhere", "own", "others"))
+    share = (a + b) / (own + others)
+    rest = F.when(b > 0, b * F.log(b / (others * share))).otherwise(0.0)
+    words = words.withColumn("score", 2 * (a * F.log(a / (own * share)) + rest))
+    ranked = top_k_per_group(words, ["team"], [F.col("score").desc(), F.col("word").asc()], k)
+    return ranked.select("team", "rank", "word", "n", "score")
+
+
 def recent_per_team(m: DataFrame, n: int = 5) -> DataFrame:
     """(team, rank, tweet_id, created_at): each team's latest n mention rows."""
     if n <= 0:

@@ -94,6 +94,11 @@ def top_words_per_team(spark, folder, start: Day = DEFAULT_START, end: Day = DEF
     return R.top_words_per_team(m, k)
 
 
+def distinctive_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The words that set each team's mentions apart, over the whole archive."""
+    return R.distinctive_words(post_mentions(spark, folder), k)
+
+
 def recent_per_team(spark, folder, start: Day = DEFAULT_START, end: Day = DEFAULT_END, n: int = 5):
     m, _ = _filtered(spark, folder, start, end, None)
     return R.recent_per_team(m, n)

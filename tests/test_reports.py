@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pytest
 
 from pitchside.plans import reference_sql as S
@@ -57,3 +60,28 @@ def test_team_counts_add_up(spark, small):
     assert sum(r.n for r in teams) == everything
     top = teams[0]
     assert P.mention_count(spark, small, team=top.name).collect()[0][0] == top.n
+
+
+def test_distinctive_words(spark, tiny):
+    used = Counter()
+    for r in P.mentions_of_posts(spark, tiny).select("team", "words_count").collect():
+        for w in r.words_count:
+            used[r.team, w["word"]] += w["count"]
+    by_team, by_word, total = Counter(), Counter(), sum(used.values())
+    for (team, word), n in used.items():
+        by_team[team] += n
+        by_word[word] += n
+    want = {}
+    for (team, word), a in used.items():
+        b, own = by_word[word] - a, by_team[team]
+        if a * (total - own) > b * own:
+            score = a * math.log(a * total / (own * (a + b)))
+            score += b * math.log(b * total / ((total - own) * (a + b))) if b else 0
+            want.setdefault(team, {})[word] = (a, 2 * score)
+    got = {}
+    for r in P.distinctive_words(spark, tiny).orderBy("team", "rank").collect():
+        assert (r.n, pytest.approx(r.score)) == want[r.team][r.word]
+        got.setdefault(r.team, []).append(r.score)
+    best = {t: sorted((s for _, s in words.values()), reverse=True)[:20] for t, words in want.items()}
+    assert got.keys() == best.keys()
+    assert all(got[t] == pytest.approx(best[t]) for t in best)
