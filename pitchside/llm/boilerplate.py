@@ -10,6 +10,9 @@ from pitchside.llm.common import append_columns, saved
 
 #: Sites that must carry a line before it counts as boilerplate.
 SITES = 3
+#: Lines of so many words are copied text wherever they repeat, so that fewer sites are enough.
+LONG = 50
+LONG_SITES = 2
 #: Shorter lines are common phrases rather than copied text.
 WORDS = 4
 #: Size of a sketch (2^SKETCH registers) and three times its relative error.
@@ -19,42 +22,50 @@ MARGIN = 3 * 1.04 / 2 ** (SKETCH / 2)
 _NO_ID = (1 << 63) - 1
 
 
-def _lines(df: DataFrame, words: int) -> DataFrame:
-    """Digests (two independent 64-bit ones) of each document's lines, without outer white space."""
+def _lines(df: DataFrame, sites: int, words: int) -> DataFrame:
+    """Digests (two independent 64-bit ones) of each document's lines, without outer white space.
+
+    ``least`` is the number of sites that make the line boilerplate.
+    """
     lines = df.select("id", "row", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    least = F.when(spaces >= LONG - 1, min(sites, LONG_SITES)).otherwise(sites)
     return lines.filter(spaces >= words - 1).select(
-        "id", "row", "site", "at", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")
+        "id",
+        "row",
+        "site",
+        "at",
+        F.xxhash64("line").alias("a"),
+        F.xxhash64(F.lit(1), "line").alias("b"),
+        least.alias("least"),
     )
 
 
-def spread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """Lines on at least ``sites`` sites, as digests ``a`` and ``b`` with the smallest id that has them.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines on at least ``least`` sites, as digests ``a`` and ``b`` with the smallest id that has them.
 
     Sketches merge before the shuffle, so a line of a third of all documents costs one small row per
     task.  Lines of a single site, which are most, get no sketch.  Only lines whose estimate could be on
     either side of the limit are counted exactly.
     """
-    sketched = lines
-    if sites > 1:
-        key = F.xxhash64("site")
-        ends = lines.groupBy("a", "b").agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        sketched = lines.join(ends.filter("low != high").select("a", "b"), ["a", "b"], "left_semi")
+    key = F.xxhash64("site")
+    ends = lines.groupBy("a", "b", "least").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    sketched = lines.join(ends.filter("low != high or least < 2").select("a", "b"), ["a", "b"], "left_semi")
     estimates = saved(
-        sketched.groupBy("a", "b")
+        sketched.groupBy("a", "b", "least")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH)).alias("sites"), F.min("id").alias("first"))
-        .filter(F.col("sites") >= sites * (1 - MARGIN)),
+        .filter(F.col("sites") >= F.col("least") * (1 - MARGIN)),
         "line-sites",
     )
-    sure = F.col("sites") > sites * (1 + MARGIN)
-    near = estimates.filter(~sure).select("a", "b", "first")
+    sure = F.col("sites") > F.col("least") * (1 + MARGIN)
+    near = estimates.filter(~sure).select("a", "b", "least", "first")
     exact = (
         lines.select("a", "b", "site")
         .join(near, ["a", "b"])
-        .groupBy("a", "b", "first")
+        .groupBy("a", "b", "least", "first")
         .agg(F.count_distinct("site").alias("sites"))
-        .filter(F.col("sites") >= sites)
+        .filter("sites >= least")
     )
     return estimates.filter(sure).select("a", "b", "first").unionByName(exact.select("a", "b", "first"))
 
@@ -67,7 +78,7 @@ def cut_boilerplate(
     site: str | Column = "source",
     text: str = "text",
 ) -> DataFrame:
-    """``df`` without the lines that at least ``sites`` sites carry.
+    """``df`` without the lines that at least ``sites`` sites carry, or two if they have ``LONG`` words.
 
     The document with the smallest id keeps such a line, so text copied between sites survives once.  Lines are
     compared without outer and repeated white space; those of fewer than ``words`` words always stay.  Adds
@@ -83,9 +94,9 @@ def cut_boilerplate(
         F.coalesce(site.cast("string"), F.lit("")).alias("site"),
         df[text].alias("text"),
     )
-    lines = saved(_lines(docs, words), "lines")  # read four times below
+    lines = saved(_lines(docs, sites, words), "lines")  # read four times below
     cuts = (
-        lines.join(spread_lines(lines, sites), ["a", "b"])
+        lines.join(spread_lines(lines), ["a", "b"])
         .filter("id != first")
         .groupBy("id", "row")
         .agg(F.collect_set("at").alias("_cut"))

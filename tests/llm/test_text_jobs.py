@@ -94,6 +94,14 @@ def test_lines_on_many_sites_stay_once(spark):
     assert got[22] == got[23] == ("two sites have this line", 0)
 
 
+def test_long_lines_of_two_sites_stay_once(spark):
+    line = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, line, "s1"), (2, f"own\n{line}", "s2"), (3, f"{line} x", "s1"), (4, f"{line} x", "s1")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.cut_boilerplate(df).collect()}
+    assert got == {1: line, 2: "own", 3: f"{line} x", 4: f"{line} x"}
+
+
 def test_similar_documents_are_grouped_as_by_all_pairs(spark):
     rng = random.Random(2)
     texts = []
