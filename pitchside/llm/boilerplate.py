@@ -13,25 +13,40 @@ SITES = 3
 #: Lines of so many words are copied text wherever they repeat, so that fewer sites are enough.
 LONG = 50
 LONG_SITES = 2
-#: Shorter lines are common phrases rather than copied text.
+#: Shorter lines may be common phrases, so that more sites must carry them.
 WORDS = 4
+SHORT_SITES = 10
 #: Size of a sketch (2^SKETCH registers) and three times its relative error.
 SKETCH = 10
 MARGIN = 3 * 1.04 / 2 ** (SKETCH / 2)
 #: Stands for a missing id; it sorts after all others.
 _NO_ID = (1 << 63) - 1
 
+# Letters of scripts that put no spaces between words; two of them count as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
 
 def _lines(df: DataFrame, sites: int, words: int) -> DataFrame:
     """Digests (two independent 64-bit ones) of each document's lines, without outer white space.
 
-    ``least`` is the number of sites that make the line boilerplate.
+    ``least`` is the number of sites that make the line boilerplate.  Short lines without any letter or digit
+    (brackets, rules) are layout and left out.
     """
-    lines = df.select("id", "row", "site", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
+    # White space is evened out before the split: columns made of a line are computed anew at each use.
+    text = F.regexp_replace("text", r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    lines = df.select("id", "row", "site", F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    lines = lines.withColumn("line", F.trim("line"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    least = F.when(spaces >= LONG - 1, min(sites, LONG_SITES)).otherwise(sites)
-    return lines.filter(spaces >= words - 1).select(
+    # Such letters take three bytes, so lines with hardly more bytes than letters need no search for them.
+    wide = F.octet_length("line") > F.length("line") * 1.25
+    unspaced = F.when(wide, F.regexp_count("line", F.lit(_UNSPACED))).otherwise(0)
+    lines = lines.withColumn("words", spaces + 1 + F.floor(unspaced / 2))
+    least = (
+        F.when(F.col("words") >= LONG, min(sites, LONG_SITES))
+        .when(F.col("words") >= words, sites)
+        .otherwise(max(sites, SHORT_SITES))
+    )
+    return lines.filter((F.col("words") >= words) | F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         "id",
         "row",
         "site",
@@ -78,12 +93,12 @@ def cut_boilerplate(
     site: str | Column = "source",
     text: str = "text",
 ) -> DataFrame:
-    """``df`` without the lines that at least ``sites`` sites carry, or two if they have ``LONG`` words.
+    """``df`` without the lines that at least ``sites`` sites carry.
 
+    Two sites are enough for lines of ``LONG`` words; those of fewer than ``words`` words need ``SHORT_SITES``.
     The document with the smallest id keeps such a line, so text copied between sites survives once.  Lines are
-    compared without outer and repeated white space; those of fewer than ``words`` words always stay.  Adds
-    ``n_cut``, the number of lines cut; a column of that name is replaced.  Null texts stay null; a text
-    that loses every line becomes empty.  A missing site is a site of its own.  Rows without an
+    compared without outer and repeated white space.  Adds ``n_cut``, the number of lines cut; a column of that
+    name is replaced.  Null texts stay null; a text that loses every line becomes empty.  A missing site is a site of its own.  Rows without an
     id keep a line only where no row with an id has it.
     """
     site = df[site] if isinstance(site, str) else site

@@ -102,6 +102,14 @@ def test_long_lines_of_two_sites_stay_once(spark):
     assert got == {1: line, 2: "own", 3: f"{line} x", 4: f"{line} x"}
 
 
+def test_short_lines_need_more_sites_and_unspaced_scripts_count_letters(spark):
+    wide, few = "版权所有未经许可不得转载", "All rights reserved."
+    rows = [(i, f"own {i}\n{few}\n\n}}" + (f"\n{wide}\nhello" if i < 4 else ""), f"s{i}") for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in boilerplate.cut_boilerplate(df).collect()}
+    assert got == {i: t if i == 0 else f"own {i}\n\n}}" + ("\nhello" if i < 4 else "") for i, t, _ in rows}
+
+
 def test_similar_documents_are_grouped_as_by_all_pairs(spark):
     rng = random.Random(2)
     texts = []
