@@ -1,9 +1,9 @@
 """The main text of web pages, by what a site's pages have in common.
 
-The pages of a host are merged into a site style tree.  An element node holds the ways in which its
-children are laid out; a text node holds its contents.  Entropy over the pages gives each its importance:
-layouts and texts that hardly vary within a site are its template.  A page loses the branches of low
-importance, and those that its markup declares to be something else than the article.
+The pages of a host are merged into a site style tree, whose text nodes hold their contents on each page.
+Texts that hardly vary within a site have low importance and are its template.  A page loses the branches in
+which every text is template, and those that its markup declares to be something else than the article.  A
+branch with any text of its own stays, so how a site lays out its elements decides nothing.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ from pitchside.llm.common import append_columns, saved, slices
 LEAST_PAGES = 10
 #: Share of those pages that must have a text before it can be template.
 SHARE = 0.5
-#: Branches below this importance go.
+#: Texts below this importance go.
 LEAST_IMPORTANCE = 0.1
-#: Weight of an element's content against its layouts, per layout.
-GAMMA = 0.9
-
 #: Hosts whose template a task remembers.
 HOSTS = 1000
 
@@ -150,23 +147,12 @@ def _walk(root: _Node) -> list[_Node]:
     return found
 
 
-def _style(node: _Node) -> int:
-    """What a node shows on its page: a text, or the layout of an element's children."""
-    return _digest(node.text) if node.tag == "#text" else _digest(*(c.tag for c in node.children))
-
-
-def _kind(node: _Node) -> int:
-    """Texts and layouts of one path are different nodes of the site's tree."""
-    return node.path ^ (node.tag == "#text")
-
-
 def site_template(pages: DataFrame) -> DataFrame:
-    """The nodes of low importance of each host: one row (host, nodes) for hosts that have any.
+    """The texts of low importance of each host: one row (host, nodes) for hosts that have any.
 
-    ``nodes`` holds (node, shown, importance, layouts): for texts what is ``shown``, for elements their layouts'
-    number.  A text on ``k`` of ``m`` pages has importance 1 - log k / log m, an element the entropy of its layouts to
-    base ``m``.  Copies of a page count once.  Partial sums make a large host as cheap as many
-    small ones, and what is kept is as small as its template.
+    ``nodes`` holds (node, shown): the path and the digest of a text.  A text on ``k`` of the ``m`` pages that have
+    its path has importance 1 - log k / log m.  Copies of a page count once.  Partial sums make a large host as
+    cheap as many small ones, and what is kept is as small as its template.
     """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,63 +160,30 @@ def site_template(pages: DataFrame) -> DataFrame:
             for part in slices(batch, "html"):
                 rows: list[tuple] = []
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-                    seen = {(_kind(n), _style(n), n.tag == "#text") for n in _walk(_Tree(html or "").root)}
+                    seen = {(n.path, _digest(n.text)) for n in _walk(_Tree(html or "").root) if n.tag == "#text"}
                     page = _digest(*sorted(seen))
-                    rows.extend((host, node, shown, text, page) for node, shown, text in seen)
+                    rows.extend((host, node, shown, page) for node, shown in seen)
                 if rows:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names=names)
 
-    names = ["host", "node", "shown", "is_text", "page"]
-    seen = pages.select("host", "html").mapInArrow(
-        nodes, "host string, node bigint, shown bigint, is_text boolean, page bigint"
-    )
-    seen = saved(seen.distinct(), "site-nodes")  # read three times below
-    shown = seen.groupBy("host", "node", "is_text", "shown").agg(F.count("*").alias("k"))
-    # An element has one layout per page, mostly; a text node may have many texts there.
+    names = ["host", "node", "shown", "page"]
+    seen = pages.select("host", "html").mapInArrow(nodes, "host string, node bigint, shown bigint, page bigint")
+    seen = saved(seen.distinct(), "site-nodes")  # read twice below
+    shown = seen.groupBy("host", "node", "shown").agg(F.count("*").alias("k"))
+    # A path may have many texts on one page.
     pages_with = seen.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("m"))
     shown = shown.join(pages_with.filter(F.col("m") >= LEAST_PAGES), ["host", "node"])
-    spread = F.log("k") / F.log("m")
-    texts = shown.filter(F.col("is_text") & (F.col("k") >= F.col("m") * SHARE)).select(
-        "host", F.struct("node", "shown", (1 - spread).alias("importance"), F.lit(0).cast("bigint").alias("layouts")).alias("n")
-    )
-    share = F.col("k") / F.col("m")
-    elements = (
-        shown.filter(~F.col("is_text"))
-        .groupBy("host", "node")
-        .agg((-F.sum(share * F.log(share) / F.log("m"))).alias("importance"), F.count("*").alias("layouts"))
-        .filter(F.col("importance") < SHARE)
-        .select("host", F.struct("node", F.lit(0).cast("bigint").alias("shown"), "importance", "layouts").alias("n"))
-    )
-    return texts.unionByName(elements).groupBy("host").agg(F.collect_list("n").alias("nodes"))
-
-
-def main_text(html: str | None, template: dict[tuple[int, int], tuple[float, int]]) -> str:
-    """The article of a page: its blocks, joined by one space.
-
-    ``template`` maps (node, shown) to (importance, layouts).
-    """
-    nodes = _walk(_Tree(html or "").root)
-    worth: dict[int, float] = {}
-    for n in reversed(nodes):  # children first
-        if n.tag == "#text":
-            worth[id(n)] = template.get((_kind(n), _style(n)), (1.0, 0))[0] if template else 1.0
-        else:
-            inside = [worth[id(c)] for c in n.children if id(c) in worth]
-            content = sum(inside) / len(inside) if inside else 1.0
-            layout, layouts = template.get((_kind(n), 0), (content, 0))
-            weight = GAMMA**layouts
-            worth[id(n)] = (1 - weight) * layout + weight * content
-    has_main = any(n.main and not n.drop and n.tag == "#text" for n in nodes)
-    blocks: list[str] = []
-    todo = [nodes[0]]
-    while todo:
-        n = todo.pop()
-        if worth.get(id(n), 0.0) < LEAST_IMPORTANCE and n is not nodes[0]:
-            continue
-        if n.tag == "#text" and not n.drop and n.main == has_main:
-            blocks.append(n.text)
-        todo.extend(reversed(n.children))
-    return " ".join(blocks)
+    importance = 1 - F.log("k") / F.log("m")
+    template = shown.filter((F.col("k") >= F.col("m") * SHARE) & (importance < LEAST_IMPORTANCE))
+    return template.groupBy("host").agg(F.collect_list(F.struct("node", "shown")).alias("nodes"))
+
+
+def main_text(html: str | None, template: set[tuple[int, int]]) -> str:
+    """The article of a page: its blocks, joined by one space, without the texts (node, shown) of ``template``."""
+    texts = [n for n in _walk(_Tree(html or "").root) if n.tag == "#text" and not n.drop]
+    has_main = any(n.main for n in texts)
+    texts = [n for n in texts if n.main == has_main]
+    return " ".join(n.text for n in texts if not template or (n.path, _digest(n.text)) not in template)
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text") -> DataFrame:
@@ -246,14 +199,13 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column:
     joined = keyed.join(template.withColumnsRenamed({"host": "_host", "nodes": "_nodes"}), "_host", "left")
 
     def extractor():
-        known: dict[str, dict] = {}
+        known: dict[str, set] = {}
 
-        def template_of(host: str, nodes: pa.ListScalar) -> dict:
+        def template_of(host: str, nodes: pa.ListScalar) -> set:
             if host not in known:
                 if len(known) >= HOSTS:
                     known.clear()
-                rows = nodes.as_py() or ()
-                known[host] = {(n["node"], n["shown"]): (n["importance"], n["layouts"]) for n in rows}
+                known[host] = {(n["node"], n["shown"]) for n in nodes.as_py() or ()}
             return known[host]
 
         def extract(part: pa.RecordBatch) -> list[list]:

@@ -163,6 +163,16 @@ def test_site_template_is_cut_from_pages(spark):
     assert got == {**{i: f"Story {i} & more Part two {i}" for i in range(30)}, 50: "T x y", 51: ""}
 
 
+def test_texts_of_a_wrapper_with_many_rare_layouts_stay(spark):
+    def page(i):
+        rare = "".join(f"<{'hr' if i >> k & 1 else 'p'}>Note {i} {k}</p>" for k in range(6)) if i < 40 else ""
+        return f"<body><div><section>Read this everywhere</section><h2>Story {i}</h2>{rare}</div>"
+
+    df = spark.createDataFrame([(i, "http://a.example/x", page(i)) for i in range(800)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_style.extract_text(df).collect()}
+    assert got == {i: " ".join([f"Story {i}", *(f"Note {i} {k}" for k in range(6) if i < 40)]) for i in range(800)}
+
+
 def test_chats_fit_the_budget_and_read_back(spark):
     rng = random.Random(6)
     words = ["hi", "<|im_end|>", "[INST]", "<\\|im_start|>", "ok", "</s>", "<<SYS>>", "\\", "\n"]
