@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import log
 
 import pyarrow as pa
 import xxhash
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.common import append_columns, saved, slices
 
-#: Different pages of a host that must have a node before its importance counts.
-LEAST_PAGES = 10
 #: Share of those pages that must have a text before it can be template.
 SHARE = 0.5
 #: Texts below this importance go.
@@ -150,8 +149,8 @@ def _walk(root: _Node) -> list[_Node]:
 def site_template(pages: DataFrame) -> DataFrame:
     """The texts of low importance of each host: one row (host, nodes) for hosts that have any.
 
-    ``nodes`` holds (node, shown): the path and the digest of a text.  A text on ``k`` of the ``m`` pages that have
-    its path has importance 1 - log k / log m.  Copies of a page count once.  Partial sums make a large host as
+    ``nodes`` holds (node, shown, k, m): the path and the digest of a text, and that it is on ``k`` of the ``m`` pages
+    that have its path.  Its importance is 1 - log k / log m.  Copies of a page count once.  Partial sums make a large host as
     cheap as many small ones, and what is kept is as small as its template.
     """
 
@@ -172,25 +171,35 @@ def site_template(pages: DataFrame) -> DataFrame:
     shown = seen.groupBy("host", "node", "shown").agg(F.count("*").alias("k"))
     # A path may have many texts on one page.
     pages_with = seen.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("m"))
-    shown = shown.join(pages_with.filter(F.col("m") >= LEAST_PAGES), ["host", "node"])
-    importance = 1 - F.log("k") / F.log("m")
-    template = shown.filter((F.col("k") >= F.col("m") * SHARE) & (importance < LEAST_IMPORTANCE))
-    return template.groupBy("host").agg(F.collect_list(F.struct("node", "shown")).alias("nodes"))
+    shown = shown.filter("k > 1").join(pages_with, ["host", "node"])
+    low = F.log("k") > (1 - LEAST_IMPORTANCE) * F.log("m")
+    template = shown.filter((F.col("k") >= F.col("m") * SHARE) & low)
+    return template.groupBy("host").agg(F.collect_list(F.struct("node", "shown", "k", "m")).alias("nodes"))
 
 
-def main_text(html: str | None, template: set[tuple[int, int]]) -> str:
-    """The article of a page: its blocks, joined by one space, without the texts (node, shown) of ``template``."""
+def main_text(html: str | None, template: dict[tuple[int, int], tuple[int, int]]) -> str:
+    """The article of a page: its blocks, joined by one space.
+
+    ``template`` maps (node, shown) to (k, m).  Few pages with mostly the same text are likelier versions of one
+    article than a template, so the share of the page that is template, divided by ``k``, adds to the importance.
+    """
     texts = [n for n in _walk(_Tree(html or "").root) if n.tag == "#text" and not n.drop]
     has_main = any(n.main for n in texts)
     texts = [n for n in texts if n.main == has_main]
-    return " ".join(n.text for n in texts if not template or (n.path, _digest(n.text)) not in template)
+    found = [template.get((n.path, _digest(n.text))) if template else None for n in texts]
+    common = sum(len(n.text) for n, pages in zip(texts, found, strict=True) if pages)
+    share = common / max(1, sum(len(n.text) for n in texts))
+
+    def stays(pages: tuple[int, int] | None) -> bool:
+        return not pages or 1 - log(pages[0]) / log(pages[1]) + share / pages[0] >= LEAST_IMPORTANCE
+
+    return " ".join(n.text for n, pages in zip(texts, found, strict=True) if stays(pages))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text") -> DataFrame:
     """``pages`` with their main text in ``column``, which is empty where there is none.
 
-    Hosts with fewer than ``LEAST_PAGES`` different pages and pages without a valid address are judged by their markup
-    alone.  An existing ``column`` is replaced.
+    Hosts with a single page and pages without a valid address are judged by their markup alone.  An existing ``column`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages[url], F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     keyed = pages.withColumn("_host", host)
@@ -199,13 +208,13 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column:
     joined = keyed.join(template.withColumnsRenamed({"host": "_host", "nodes": "_nodes"}), "_host", "left")
 
     def extractor():
-        known: dict[str, set] = {}
+        known: dict[str, dict] = {}
 
-        def template_of(host: str, nodes: pa.ListScalar) -> set:
+        def template_of(host: str, nodes: pa.ListScalar) -> dict:
             if host not in known:
                 if len(known) >= HOSTS:
                     known.clear()
-                known[host] = {(n["node"], n["shown"]) for n in nodes.as_py() or ()}
+                known[host] = {(n["node"], n["shown"]): (n["k"], n["m"]) for n in nodes.as_py() or ()}
             return known[host]
 
         def extract(part: pa.RecordBatch) -> list[list]:

@@ -173,6 +173,16 @@ def test_texts_of_a_wrapper_with_many_rare_layouts_stay(spark):
     assert got == {i: " ".join([f"Story {i}", *(f"Note {i} {k}" for k in range(6) if i < 40)]) for i in range(800)}
 
 
+def test_small_hosts_lose_their_notice_but_no_article_in_two_versions(spark):
+    notice, story = "<div>We moved to a new office</div>", " ".join(f"word{i}" for i in range(60))
+    rows = [(10 * n + i, f"http://h{n}.example/", f"{notice}<p>{i} {story}</p>") for n in (2, 3, 9) for i in range(n)]
+    rows += [(i, "http://twice.example/", f"<p>{story}</p><div>Read {i} times</div>") for i in (1, 2)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_style.extract_text(df).collect()}
+    want = {10 * n + i: f"{i} {story}" for n in (2, 3, 9) for i in range(n)}
+    assert got == want | {i: f"{story} Read {i} times" for i in (1, 2)}
+
+
 def test_chats_fit_the_budget_and_read_back(spark):
     rng = random.Random(6)
     words = ["hi", "<|im_end|>", "[INST]", "<\\|im_start|>", "ok", "</s>", "<<SYS>>", "\\", "\n"]
