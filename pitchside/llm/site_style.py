@@ -52,15 +52,25 @@ _ENDED_BY = {
     "th": frozenset(("td", "th", "tr", "tbody", "tfoot")),
     "option": frozenset(("option",)),
 }
-#: Words in a class, id or role that declare reader comments; nothing inside is the article.
+#: Names (class, id or role) of reader comments; nothing inside is the article.
 _COMMENTS = frozenset("comment comments commentlist disqus respond replies".split())
-#: Words that declare other parts around the article.
+#: Names of other parts around the article.
 _OTHER = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs complementary consent"
     " contentinfo cookie cookies copyright footer gdpr header login masthead menu modal nav navbar navigation newsletter"
     " notice pager pagination popup promo promoted promotion recommended related search share sharing sidebar signup"
     " skip social sponsor sponsored subscribe subscription teaser toolbar widget".split()
 )
+#: A header within the article holds its title.
+_OTHER_WITHIN = _OTHER - {"header"}
+#: Words that a name may have besides: "site-footer" is a footer, but "with-sidebar" is no sidebar.
+_BESIDES = frozenset(
+    "area articles bar block body bottom box button buttons container div form global google gpt group inner item"
+    " items label link links list main message posts primary secondary section site slot text thread title top"
+    " trail unit wrap wrapper".split()
+)
+#: Comments are also named after what they belong to.
+_COMMENTED = _BESIDES | {"article", "entry", "post", "reader", "user"}
 
 
 class _Node:
@@ -76,6 +86,15 @@ def _digest(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest("\x1f".join(map(str, parts)).encode("utf-8", "replace")) - (1 << 63)
 
 
+def _names(named: str, parts: frozenset[str], besides: frozenset[str]) -> bool:
+    """Whether one of the names in ``named`` as a whole is that of one of ``parts``; numbers do not matter."""
+    for name in named.split():
+        words = {w for w in name.replace("-", " ").replace("_", " ").split() if w.isalpha()}
+        if words & parts and words <= parts | besides:
+            return True
+    return False
+
+
 class _Tree(HTMLParser):
     """The blocks of a page.  ``drop`` marks what the markup declares not to be the article; an
     article inside is taken out of that again unless it is ``firm``."""
@@ -106,9 +125,12 @@ class _Tree(HTMLParser):
             self.words.append(" ")
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        marks = set(named.replace("-", " ").replace("_", " ").split())
-        comments = bool(marks & _COMMENTS)
-        other = tag not in ("html", "body", *_MAIN) and bool(marks & _OTHER)
+        top = self.open[-1]
+        # An article within the article may be a comment on it.
+        whole = tag in ("html", "body", "main") or (tag == "article" and not top.main)
+        comments = not whole and _names(named, _COMMENTS, _COMMENTED)
+        parts = _OTHER_WITHIN if top.main else _OTHER
+        other = tag not in ("html", "body", *_MAIN) and _names(named, parts, _BESIDES)
         if tag in _INLINE and not (comments or other):
             return
         self._flush()
@@ -119,7 +141,6 @@ class _Tree(HTMLParser):
         top = self.open[-1]
         firm = top.firm or comments or tag in _ASIDE or tag in _NOT_TEXT
         begins = tag in _MAIN and not firm
-        # A header within the article holds its title.
         declared = other or tag == "form" or (tag == "header" and not top.main)
         drop = firm or declared or (top.drop and not begins)
         node = _Node(tag, _digest(top.path, tag, named), drop, firm, top.main or begins)

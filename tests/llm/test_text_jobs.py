@@ -183,6 +183,20 @@ def test_small_hosts_lose_their_notice_but_no_article_in_two_versions(spark):
     assert got == want | {i: f"{story} Read {i} times" for i in (1, 2)}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<body class='showing-comments'><p>a</p>", "a"),
+        ("<article class='post comments-open'><header class='entry-header'><h1>t</h1></header>a</article>", "t a"),
+        ("<main><header class=header>t</header><div class=ad>x</div>a</main>", "t a"),
+        ("<div class='content with-sidebar'>a</div><div class='site-footer'>x</div><div id=main-nav>x</div>", "a"),
+        ("<article>a<div class='post-comments'><article>x</article></div><article class=comment>x</article></article>", "a"),
+    ],
+)
+def test_only_names_of_whole_parts_drop_them(html, text):
+    assert site_style.main_text(html, {}) == text
+
+
 def test_chats_fit_the_budget_and_read_back(spark):
     rng = random.Random(6)
     words = ["hi", "<|im_end|>", "[INST]", "<\\|im_start|>", "ok", "</s>", "<<SYS>>", "\\", "\n"]
