@@ -93,36 +93,45 @@ def publish_messages(messages: DataFrame, path: str, extra: list[str] | None = N
 
 def _publish_run(
     spark: SparkSession, messages: DataFrame, topic_path: str | None, extra: list[str] | None = None
-) -> DataFrame:
-    """Publish ``messages``, to ``topic_path`` too if given, and return just these as read back."""
+) -> tuple[DataFrame, str]:
+    """Publish ``messages``, to ``topic_path`` too if given.  Returns just these as read back, and the topic's folder."""
     path = new_run_dir(spark, "raw-topic")
     publish_messages(messages, path, extra)
     written = spark.read.parquet(path)
     if topic_path:
         publish_messages(written, topic_path, extra)
-    return written
+    return written, topic_path or path
 
 
 def publish_posts(spark: SparkSession, folder: str, topic_path: str | None = None, **selection) -> DataFrame:
     """Publish the ingest selection as raw messages and return them decoded back:
     (id, created_at, text)."""
     sel = ingest_selection(spark, folder, **selection)
-    back = _publish_run(spark, sel.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
+    back, _ = _publish_run(spark, sel.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
     return wire.decode_posts(back).select("id", "created_at", "text")
 
 
 def ingest_search_pages(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
     """Publish every post of the archived non-empty pages as a raw message and
-    return them decoded back with their page: (page_id, id, created_at, text)."""
-    found = wire.unnest_search_pages(table(spark, folder, "search_pages"))
-    messages = found.select("page_id", wire.encode_post("created_at", "id", "text").alias("value"))
-    back = _publish_run(spark, messages, topic_path, ["page_id"])
-    return wire.decode_posts(back, keep=["page_id"]).select("page_id", "id", "created_at", "text")
+    return them decoded back with their page: (page_id, id, created_at, text).
+
+    The cursor from which the next run polls is reported beside the messages, see ``ingest_with_cursor``."""
+    return ingest_with_cursor(spark, folder, topic_path)[0]
 
 
 def ingest_with_cursor(
     spark: SparkSession, folder: str, topic_path: str | None = None
 ) -> tuple[DataFrame, Decimal | None]:
-    """The rows of ``ingest_search_pages`` and the cursor from which the next run polls."""
-    polls = incremental_ingest(spark, folder)
-    return ingest_search_pages(spark, folder, topic_path), I.final_cursor(polls)
+    """The rows of ``ingest_search_pages`` and the cursor from which the next run polls.
+
+    Each run also appends (cursor, published_at) to the folder named as the topic's with ``-cursor`` added, once its
+    messages are published."""
+    found = wire.unnest_search_pages(table(spark, folder, "search_pages"))
+    messages = found.select("page_id", wire.encode_post("created_at", "id", "text").alias("value"))
+    back, topic = _publish_run(spark, messages, topic_path, ["page_id"])
+    cursor = I.final_cursor(incremental_ingest(spark, folder))
+    report = spark.range(1).select(
+        F.lit(cursor).cast("decimal(19,0)").alias("cursor"), F.current_timestamp().alias("published_at")
+    )
+    report.write.mode("append").parquet(topic.rstrip("/") + "-cursor")
+    return wire.decode_posts(back, keep=["page_id"]).select("page_id", "id", "created_at", "text"), cursor

@@ -9,7 +9,7 @@ import json
 from pitchside.operators import ingest as I
 from pitchside.plans import reports as P
 from pitchside.plans import wire_jobs as W
-from pitchside.plans.ingest_jobs import cursor_filter, ingest_with_cursor
+from pitchside.plans.ingest_jobs import cursor_filter, ingest_search_pages, ingest_with_cursor
 from pitchside.sources import wire
 from pitchside.sources.tables import read_table
 from tests.compare import spark_rows
@@ -99,6 +99,8 @@ def test_publishing_returns_only_the_posts_of_its_run(spark, tmp_path):
         assert sorted((r.id, r.text) for r in rows.collect()) == [(4, "b"), (5, "a")]
         assert cursor == 5
         assert spark.read.parquet(topic).count() == 2 * run
+    assert ingest_search_pages(spark, str(tmp_path), topic).count() == 2
+    assert [r.cursor for r in spark.read.parquet(f"{topic}-cursor").collect()] == [5, 5, 5]
 
 
 def test_increment_cap_and_summary(spark, odd):
