@@ -41,8 +41,15 @@ def _role_in(role: Column) -> Column:
 
 
 def rough_tokens(text: Column) -> Column:
-    """Words and signs of ``text``: a count that needs no vocabulary."""
-    return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
+    """About how many tokens ``text`` has: a count that needs no vocabulary.
+
+    Three letters or digits count as a token, as does each one after the sixteenth of a run, which is rather code
+    than a word, each sign, and white space other than single blanks.  Other scripts count by their bytes too.
+    With a byte-level vocabulary of 50,000 tokens, texts of many kinds had 0.4 to 1.35 times as many, so a window
+    may be over its budget by a third; pass ``tokens`` to ``format_chats`` where it must not be.
+    """
+    pieces = F.regexp_count(text, F.lit(r"(?<=\w{16})\w|\w{1,3}|[^\w\s]|[^\S ]|(?<=\s) "))
+    return pieces + F.floor((F.octet_length(text) - F.length(text)) / 2)
 
 
 def _positions(turns: DataFrame) -> DataFrame:

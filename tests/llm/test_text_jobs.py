@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -211,3 +212,16 @@ def test_chats_fit_the_budget_and_read_back(spark):
         learned = "".join(text for _, _, role, text in turns if role == "assistant")
         assert r.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_rough_tokens_hold_for_long_runs(spark, vocabulary):
+    rng = random.Random(7)
+    # Made-up texts: encoded bytes, digits, white space, other scripts.
+    texts = [
+        base64.b64encode(rng.randbytes(75_000)).decode(), rng.randbytes(2000).hex(), "1234567890" * 50, " \n\t" * 200, " " * 600,
+        "今天天气很好，我们去公园散步吧。" * 5, "Сегодня хорошая погода. " * 5, "🙂🎉🚀" * 30, "It is an ordinary sentence of words. " * 5,
+    ]
+    library = Tokenizer.from_file(vocabulary)
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    for r in df.select("i", chat.rough_tokens(df["text"]).alias("n")).collect():
+        assert len(library.encode(texts[r.i], add_special_tokens=False).ids) <= 1.3 * r.n, r.i
