@@ -12,6 +12,7 @@ from pitchside.llm import (
     bpe,
     contamination,
     exact_copies,
+    periodic_runs,
     shards,
     similar,
     site_style,
@@ -134,3 +135,23 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word n-grams."""
     return similar.similar_groups(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all of them and of the
+    text without the repeats."""
+    marked = periodic_runs.mark_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p")))
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return marked.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        longest["s"].alias("start"),
+        (-longest["l"]).alias("length"),
+        longest["p"].alias("period"),
+        F.floor(-1000 * longest["l"] / longest["p"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
