@@ -18,6 +18,7 @@ from pitchside.llm import (
     site_style,
     token_counts,
     toxicity,
+    url_rules,
 )
 from pitchside.session import new_run_dir
 from pitchside.sources.tables import read_table
@@ -26,6 +27,14 @@ SHARDS = 16
 #: Documents with more tokens do not fit a short context.
 TOKEN_LIMIT = 512
 VOCABULARY = "byte_bpe_50k.json"
+#: The list of sites that are wanted or not, kept by hand.
+SITE_RULES = [
+    url_rules.Rule("com", "/", url_rules.ALLOW),
+    url_rules.Rule("example.com", "/en/", url_rules.BLOCK),
+    url_rules.Rule("www.example.com", "/en/", url_rules.ALLOW),
+    url_rules.Rule("net", "/es/", url_rules.BLOCK),
+    url_rules.Rule("net", "/fr/", url_rules.BLOCK),
+]
 
 
 def _vocabulary(folder: str | None) -> str:
@@ -155,3 +164,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages may be used, judged by their URL."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
