@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import ingest as I
-from pitchside.plans.common import lexicon, posts, table
+from pitchside.plans.common import posts, table, team_lexicon
 from pitchside.session import new_run_dir
 from pitchside.sources import wire
 
@@ -20,7 +20,7 @@ DEFAULT_AS_OF = "2026-05-31T00:00:00Z"
 
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     """(id): posts naming any synonym as whole words, case-insensitively."""
-    return posts(spark, folder).where(I.keyword_match(lexicon(spark, folder))).select("id")
+    return posts(spark, folder).where(I.keyword_match(team_lexicon(spark, folder))).select("id")
 
 
 def language_filter(spark: SparkSession, folder: str, lang: str | None = "pt") -> DataFrame:
@@ -68,7 +68,7 @@ def ingest_selection(
     since_id: int | None = None,
 ) -> DataFrame:
     """(id, created_at, text): the search as one filter over archived posts."""
-    sel = I.select_for_ingest(posts(spark, folder), lexicon(spark, folder), as_of, lookback, since_id)
+    sel = I.select_for_ingest(posts(spark, folder), team_lexicon(spark, folder), as_of, lookback, since_id)
     return sel.select("id", "created_at", "text")
 
 

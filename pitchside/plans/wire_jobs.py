@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.plans.common import post_mentions, posts, table
-from pitchside.session import new_run_dir
+from pitchside.session import new_run_dir, snapshot
 from pitchside.sources import wire
 
 
@@ -21,11 +21,12 @@ def raw_message_validation(spark: SparkSession, folder: str, quarantine_path: st
 
     Messages that cannot become posts are first written, with their position
     and raw value, to ``quarantine_path`` (a new folder under the shared
-    folder when not given).  The counts are taken from the same classified
-    snapshot.
+    folder when not given).  Every message is parsed once: counts and quarantine
+    are taken from the same snapshot, which holds no values of good messages.
     """
     raw = table(spark, folder, "raw_messages")
-    classified = wire.classify_raw(raw)
+    bad_value = F.when(F.col("status") != "ok", F.col("value"))
+    classified = snapshot(wire.classify_raw(raw).withColumn("value", bad_value))
     wire.quarantine(classified, quarantine_path or new_run_dir(spark, "quarantine"))
     return wire.validation_counts(classified)
 

@@ -57,19 +57,23 @@ WIRE_MENTION = T.StructType(
 
 # Write nulls as JSON null instead of dropping the key.
 _JSON_OUT = {"ignoreNullFields": "false"}
-# Read dirty JSON without failing; a value that is not a JSON object keeps its
-# text in the corrupt-record field and leaves every other field null.
-CORRUPT = "_corrupt_record"
-_JSON_IN = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# Only what the JSON standard allows is accepted.
+_JSON_IN = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A parser stops at the end of the first value.  Each value is therefore read as a list in which this field
+# follows it, which is found only if nothing else stands behind the value.
+_END = "end of value"
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+def read_json(value: Column | str, schema: T.StructType) -> Column:
+    """A string as JSON, for ``json_object``.  Dirty input gives null instead of a failure."""
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
+    text = F.concat(F.lit("["), _c(value), F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(text, T.ArrayType(marked), _JSON_IN)
 
 
-def _is_object(parsed: Column) -> Column:
-    """True when the parsed value was a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def json_object(read: Column) -> Column:
+    """What ``read_json`` read, if it is one JSON object and nothing else; else null."""
+    return F.when((F.size(read) == 2) & F.get(read, F.lit(1))[_END], F.get(read, F.lit(0)))
 
 
 def _c(c: Column | str) -> Column:
@@ -131,14 +135,9 @@ def decode_posts(messages: DataFrame, value: str = "value", keep: list[str] | No
     too: false when the value is not a JSON object.
     """
     keep = keep or []
-    js = F.from_json(as_text(value), _with_corrupt(RAW_POST), _JSON_IN)
-    staged = messages.select(*keep, js.alias("__p"))
-    ok = _is_object(F.col("__p"))
-    fields = [F.when(ok, c) for c in _post_fields(F.col("__p"))]
-    names = ["created_at", "id", "text"]
-    return staged.select(
-        *keep, *[c.alias(n) for c, n in zip(fields, names)], F.coalesce(ok, F.lit(False)).alias("parsed")
-    )
+    staged = messages.select(*keep, read_json(as_text(value), RAW_POST).alias("__p"))
+    post = json_object(F.col("__p"))
+    return staged.select(*keep, *_post_fields(post), post.isNotNull().alias("parsed"))
 
 
 def encode_post(created_at: Column | str, id_: Column | str, text: Column | str) -> Column:
@@ -194,13 +193,14 @@ def quarantine(classified: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
-def unnest_search_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, id, created_at, text): one row per post of every successful,
+def unnest_search_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(page_id, keep..., id, created_at, text): one row per post of every successful,
     non-empty page; failed, empty and unparseable pages give no rows."""
-    body = F.from_json(F.col("body"), _with_corrupt(SEARCH_BODY), _JSON_IN)
-    ok = pages.where(F.col("status") == 200).select("page_id", body.alias("b"))
-    ok = ok.where(_is_object(F.col("b")) & (parse_count(F.col("b.meta.result_count")) > 0))
-    return ok.select("page_id", F.inline(page_posts(F.col("b"))))
+    keep = ["page_id", *(keep or [])]
+    read = pages.where(F.col("status") == 200).select(*keep, read_json("body", SEARCH_BODY).alias("b"))
+    body = json_object(F.col("b"))
+    ok = read.where(parse_count(body["meta"]["result_count"]) > 0)
+    return ok.select(*keep, F.inline(page_posts(body)))
 
 
 def encode_mention(m: DataFrame) -> Column:
@@ -230,10 +230,8 @@ def decode_mentions(messages: DataFrame, value: str = "value", keep: list[str] |
     array<struct<word, count int>> in stored order, contexts, team, created_date.
     """
     keep = keep or []
-    js = F.from_json(as_text(value), _with_corrupt(WIRE_MENTION), _JSON_IN)
-    staged = messages.select(*keep, js.alias("__m"))
-    # A value that is not a JSON object gives a row of nulls.
-    m = F.when(_is_object(F.col("__m")), F.col("__m"))
+    staged = messages.select(*keep, read_json(as_text(value), WIRE_MENTION).alias("__m"))
+    m = json_object(F.col("__m"))
     words = F.transform(
         _elements(m["words_count"]),
         lambda x: F.struct(

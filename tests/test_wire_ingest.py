@@ -70,6 +70,30 @@ def test_a_field_of_a_wrong_type_is_null_on_its_own(spark):
     ]
 
 
+def test_only_whole_json_objects_are_read(spark):
+    # Made-up messages that a lenient parser would accept, and one that is an object with white space around it.
+    good = '{"id": "1", "tweet_id": 1, "text": "a", "meta": {"result_count": 1}, "data": [{"id": "1"}]}'
+    bad = [
+        good + " trailing", good + good, good + "," + good, good + "]", good + "] x", good + "}", "[" + good + "]",
+        good.replace('"', "'"), good.replace('"1"', "NaN"), good[:-1], "", " ", "null", "12", None,
+    ]
+    time = dt.datetime(2026, 4, 1)
+    rows = [(i, 200, time, v) for i, v in enumerate([f" {good}\n", *bad])]
+    df = spark.createDataFrame(rows, "page_id long, status int, requested_at timestamp, body string")
+    posts = {r.page_id: r for r in wire.decode_posts(df, "body", keep=["page_id"]).collect()}
+    mentions = {r.page_id: r for r in wire.decode_mentions(df, "body", keep=["page_id"]).collect()}
+    assert (posts[0].id, posts[0].text, posts[0].parsed, mentions[0].tweet_id) == (1, "a", True, 1)
+    for i in range(1, len(rows)):
+        assert (posts[i].id, posts[i].text, posts[i].parsed, mentions[i].tweet_id) == (None, None, False, None)
+    assert [r.page_id for r in wire.unnest_search_pages(df).collect()] == [0]
+    assert [r.accepted for r in I.replay_polls(df).orderBy("poll").collect()] == [1] + [0] * len(bad)
+
+
+def test_a_repeated_key_inside_a_field_spoils_no_other(spark):
+    msgs = spark.createDataFrame([('{"id": "5", "text": {"a": 1, "a": 2}}',)], "value string")
+    assert [tuple(r) for r in wire.decode_posts(msgs).collect()] == [(None, 5, None, True)]
+
+
 def test_a_malformed_post_spoils_neither_its_page_nor_the_poll(spark):
     # Made-up search responses.
     time = dt.datetime(2026, 4, 1)
