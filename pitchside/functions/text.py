@@ -7,6 +7,8 @@ All of it runs as native Spark expressions inside the JVM.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,24 @@ def clean_text(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(strip_markup(text), NOT_KEPT, ""))
 
 
+def _base_letters() -> dict[str, str]:
+    """Every accented Latin letter with the letter that is left without its accents."""
+    bases = {}
+    for code in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]:
+        plain = "".join(c for c in unicodedata.normalize("NFD", chr(code)) if not unicodedata.combining(c))
+        if len(plain) == 1 and plain != chr(code):
+            bases[chr(code)] = plain
+    return bases
+
+
+BASE_LETTERS = _base_letters()
+
+
+def unaccent(text: Column | str) -> Column:
+    """Accented Latin letters replaced by their base letters; letters such as ß, ø and æ have none and stay."""
+    return F.translate(_col(text), "".join(BASE_LETTERS), "".join(BASE_LETTERS.values()))
+
+
 def tokenize(text: Column | str) -> Column:
     """Split on each whitespace character and drop the empty pieces; null gives []."""
     words = F.array_remove(F.split(_col(text), WHITESPACE, -1), "")

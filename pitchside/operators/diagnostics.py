@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.enrich import tag_posts
+from pitchside.functions.text import fence, unaccent
+from pitchside.operators.enrich import match_teams, tag_posts
 from pitchside.sources.lexicon import Lexicon
 
 
@@ -131,3 +132,27 @@ def retag_compare(posts: DataFrame, old: Lexicon, new: Lexicon) -> DataFrame:
         F.array_except("after", "before").alias("gained"),
         F.array_except("before", "after").alias("lost"),
     )
+
+
+def missed_spellings(posts: DataFrame, lex: Lexicon) -> DataFrame:
+    """(synonym, tag, n): posts rows that contain a synonym only with other accents than listed, or without, and
+    name its team by no other synonym.  A row counts for every synonym that it misses."""
+    matched = match_teams(posts.where(F.col("text").isNotNull()).select("text"), lex)
+    staged = matched.select(
+        "clean", unaccent("clean").alias("plain"), F.transform("synonyms", lex.tag_of).alias("tags")
+    )
+    staged = fence(staged, ["clean", "plain", "tags"])
+    listed = F.array(
+        *[
+            F.struct(F.lit(s).alias("synonym"), unaccent(F.lit(s)).alias("plain"), F.lit(t).alias("tag"))
+            for s, t in lex.synonyms
+        ]
+    )
+    missed = F.filter(
+        listed,
+        lambda t: F.contains("plain", t["plain"])
+        & ~F.contains("clean", t["synonym"])
+        & ~F.array_contains("tags", t["tag"]),
+    )
+    found = staged.select(F.explode(missed).alias("t"))
+    return found.groupBy("t.synonym", "t.tag").agg(F.count(F.lit(1)).alias("n"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import reports as R
@@ -141,3 +143,33 @@ def redelivered_copies(messages: DataFrame) -> DataFrame:
         F.count_if(~F.col("again")).alias("mentions"),
         F.count_if("again").alias("extra_copies"),
     )
+
+
+def daily_summary(m: DataFrame) -> DataFrame:
+    """(created_date, team, section, label, n) of mention rows with a date, for sections count (rows), words (sums of
+    their counts) and contexts (rows that list them).
+
+    Each row gives its entries in place, so that all sections come from one scan and one aggregation.
+    """
+
+    def entry(section: str, label: Column, n: Column) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"), label.cast("string").alias("label"), n.cast("bigint").alias("n")
+        )
+
+    def entries(values: Column, one) -> Column:
+        return F.coalesce(F.transform(values, one), F.array().cast("array<struct<section:string,label:string,n:bigint>>"))
+
+    words = entries(F.col("words_count"), lambda w: entry("words", w["word"], F.coalesce(w["count"], F.lit(0))))
+    contexts = entries(F.array_distinct("contexts"), lambda c: entry("contexts", c, F.lit(1)))
+    all_entries = F.concat(F.array(entry("count", F.lit(None), F.lit(1))), words, contexts)
+    dated = m.where(F.col("created_date").isNotNull()).select("created_date", "team", F.inline(all_entries))
+    return dated.groupBy("created_date", "team", "section", "label").agg(F.sum("n").alias("n"))
+
+
+def summary_totals(summaries: DataFrame, start: dt.date, end: dt.date, tag: str | None = None) -> DataFrame:
+    """(section, label, n) over the days from ``start`` to before ``end``, for one team or all, from daily summaries."""
+    days = summaries.where((F.col("created_date") >= F.lit(start)) & (F.col("created_date") < F.lit(end)))
+    if tag is not None:
+        days = days.where(F.col("team") == tag)
+    return days.groupBy("section", "label").agg(F.sum("n").alias("n"))

@@ -6,8 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import diagnostics as D
-from pitchside.plans.common import lexicon, posts, table
-from pitchside.sources.lexicon import dictionary_problems, require_valid, resolve_team_names
+from pitchside.operators.enrich import mentions
+from pitchside.plans.common import lexicon, posts, table, team_lexicon
+from pitchside.sources.lexicon import (
+    dictionary_problems,
+    load_lexicon,
+    read_contexts_json,
+    read_teams_json,
+    require_valid,
+    resolve_team_names,
+)
 
 
 def dictionary_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +45,16 @@ def gate_drops(spark: SparkSession, folder: str) -> DataFrame:
 def unreachable_terms(spark: SparkSession, folder: str) -> DataFrame:
     """(kind, term, blocker): entries that can never be reported."""
     return D.unreachable_terms(spark, lexicon(spark, folder)).select("kind", "term", "blocker")
+
+
+def mentions_with_files(spark: SparkSession, folder: str, teams_file: str, contexts_file: str) -> DataFrame:
+    """The mentions of the post archive under two dictionaries given as JSON files.
+
+    Both files are read and checked before any post is tagged."""
+    lex = load_lexicon(read_teams_json(spark, teams_file), read_contexts_json(spark, contexts_file))
+    return mentions(posts(spark, folder), lex)
+
+
+def missed_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """(synonym, tag, n): synonyms that posts name with other accents only, so that they go untagged for the team."""
+    return D.missed_spellings(posts(spark, folder), team_lexicon(spark, folder))

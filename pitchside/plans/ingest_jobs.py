@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators import ingest as I
+from pitchside.operators.archive import merge_copies, post_copies
+from pitchside.operators.polls import poll_outcomes
 from pitchside.plans.common import posts, table, team_lexicon
 from pitchside.session import new_run_dir
 from pitchside.sources import wire
@@ -91,7 +93,7 @@ def publish_messages(messages: DataFrame, path: str, extra: list[str] | None = N
     ).parquet(path)
 
 
-def _publish_run(
+def publish_run(
     spark: SparkSession, messages: DataFrame, topic_path: str | None, extra: list[str] | None = None
 ) -> tuple[DataFrame, str]:
     """Publish ``messages``, to ``topic_path`` too if given.  Returns just these as read back, and the topic's folder."""
@@ -107,7 +109,7 @@ def publish_posts(spark: SparkSession, folder: str, topic_path: str | None = Non
     """Publish the ingest selection as raw messages and return them decoded back:
     (id, created_at, text)."""
     sel = ingest_selection(spark, folder, **selection)
-    back, _ = _publish_run(spark, sel.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
+    back, _ = publish_run(spark, sel.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
     return wire.decode_posts(back).select("id", "created_at", "text")
 
 
@@ -128,10 +130,46 @@ def ingest_with_cursor(
     messages are published."""
     found = wire.unnest_search_pages(table(spark, folder, "search_pages"))
     messages = found.select("page_id", wire.encode_post("created_at", "id", "text").alias("value"))
-    back, topic = _publish_run(spark, messages, topic_path, ["page_id"])
+    back, topic = publish_run(spark, messages, topic_path, ["page_id"])
     cursor = I.final_cursor(incremental_ingest(spark, folder))
     report = spark.range(1).select(
         F.lit(cursor).cast("decimal(19,0)").alias("cursor"), F.current_timestamp().alias("published_at")
     )
     report.write.mode("append").parquet(topic.rstrip("/") + "-cursor")
     return wire.decode_posts(back, keep=["page_id"]).select("page_id", "id", "created_at", "text"), cursor
+
+
+def merge_archives(
+    spark: SparkSession, folder: str, archive_path: str | None = None, no_id_path: str | None = None
+) -> DataFrame:
+    """(id, created_at, text, first_seen, last_seen, copies): the post archive, the raw topic and the archived search
+    responses as one archive with a row per post, written to ``archive_path``.
+
+    Copies without an id go to ``no_id_path`` with their source, nothing else being known to tell them apart.  Both
+    are new folders when not given.
+    """
+    raw = wire.decode_posts(table(spark, folder, "raw_messages"), keep=["timestamp"])
+    found = wire.unnest_search_pages(table(spark, folder, "search_pages"), keep=["requested_at"])
+    copies = (
+        post_copies(posts(spark, folder), "collected_at", "archive")
+        .unionByName(post_copies(raw, "timestamp", "raw topic"))
+        .unionByName(post_copies(found, "requested_at", "search"))
+    )
+    path = archive_path or new_run_dir(spark, "archive")
+    copies.where("id is null").write.parquet(no_id_path or new_run_dir(spark, "copies-without-id"))
+    merge_copies(copies).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def poll_settings(
+    spark: SparkSession,
+    folder: str,
+    sleep_seconds: tuple[int, ...] = (5, 10, 60, 3600, 86400),
+    max_results: tuple[int, ...] = (10, 50, 100),
+) -> DataFrame:
+    """(sleep_seconds, max_results, collected, lost): how many of the posts that the search finds each setting of the
+    collector would have collected and lost for good.  A post counts once, at its earliest time."""
+    wanted = posts(spark, folder).where(I.language_condition() & I.repost_condition())
+    wanted = wanted.where(I.keyword_match(team_lexicon(spark, folder)))
+    created = wanted.groupBy("id").agg(F.min("created_at").alias("created_at"))
+    return poll_outcomes(created, sleep_seconds, max_results)

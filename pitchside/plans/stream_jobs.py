@@ -1,6 +1,6 @@
 """Ready-made streaming jobs over message folders (or a broker).
 
-Each job runs until the input that has arrived is processed
+Most jobs run until the input that has arrived is processed
 (``availableNow``), so the same call serves a scheduled run and a test; run it
 again on the same checkpoint and it picks up where it stopped.  Sinks are read
 back through their commit log, so only committed output is ever seen.
@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchside.operators import reports as R
 from pitchside.sources.lexicon import Lexicon
@@ -88,22 +89,34 @@ def team_leaderboard_stream(
     return board.join(F.broadcast(names), "team", "left").select("team", "name", "n")
 
 
-def deliver_to_topic(
+def start_delivery(
     spark: SparkSession, lex: Lexicon, source: str | None, topic: str | None, checkpoint: str,
     source_fmt: str = "parquet", sink_fmt: str = "parquet", options: Mapping[str, str] | None = None,
     files_per_batch: int | None = None, source_options: Mapping[str, str] | None = None,
-) -> None:
-    """Enrich the raw stream and publish each mention as one enriched-topic
-    message.  With ``sink_fmt='kafka'`` (topic and servers in ``options``)
-    delivery is at least once; with a file format it is exactly once."""
+    interval: str | None = "0 seconds",
+) -> StreamingQuery:
+    """Tag the raw stream as a lasting service that publishes each mention as one enriched-topic message.
+
+    It takes up messages as they arrive, ``interval`` between batches, until the returned query's ``stop`` is called;
+    ``awaitTermination`` keeps the calling process alive and raises the service's failure, if any.  Started again on
+    the same checkpoint, it continues after the last processed message.  With ``sink_fmt='kafka'`` (topic and
+    servers in ``options``) delivery is at least once; with a file format it is exactly once.  Without an interval it
+    ends by itself once the messages that have arrived are processed.
+    """
     msgs = ST.read_messages(spark, source_fmt, source, source_options, files_per_batch)
-    q = ST.write_topic(ST.enrich_messages(msgs, lex), checkpoint, sink_fmt, options, topic)
-    ST.run(q)
+    return ST.write_topic(ST.enrich_messages(msgs, lex), checkpoint, sink_fmt, options, topic, interval)
+
+
+def deliver_to_topic(
+    spark: SparkSession, lex: Lexicon, source: str | None, topic: str | None, checkpoint: str, **settings
+) -> None:
+    """Publish the mentions of the messages that have arrived, then end; ``settings`` are those of ``start_delivery``."""
+    ST.run(start_delivery(spark, lex, source, topic, checkpoint, **settings, interval=None))
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     """Delivered enriched-topic messages decoded: the mention columns and value."""
-    msgs = spark.read.parquet(topic)
+    msgs = spark.read.schema("key binary, value binary").parquet(topic)
     return decode_mentions(msgs, keep=["value"]).select(*MENTION_COLUMNS, F.col("value").cast("string"))
 
 

@@ -43,3 +43,10 @@ def snapshot(df: DataFrame) -> DataFrame:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of job ``name`` below the shared folder."""
     return f"{shared_dir(spark)}/pitchside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def existing(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path with wildcards, on whatever file system it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])

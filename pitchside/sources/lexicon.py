@@ -7,6 +7,7 @@ the Spark driver, where they become one literal pattern and one literal map.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -29,21 +30,45 @@ class DictionaryError(ValueError):
     """A dictionary that no tagging run may use: an empty term or no entries."""
 
 
+def _read_list(spark: SparkSession, path: str) -> list:
+    """The JSON list in a UTF-8 file, or in the only file of a folder.  It is read as a whole: dictionaries are
+    lists kept by hand."""
+    texts = [r.value for r in spark.read.text(path, wholetext=True).collect()]
+    if len(texts) != 1:
+        raise DictionaryError(f"{path} holds {len(texts)} files instead of one dictionary")
+    try:
+        entries = json.loads(texts[0].removeprefix("\ufeff"))
+    except ValueError as e:
+        raise DictionaryError(f"{path} is not JSON: {e}") from e
+    if not isinstance(entries, list):
+        raise DictionaryError(f"{path} is no JSON list")
+    return entries
+
+
 def read_teams_json(spark: SparkSession, path: str) -> DataFrame:
-    """A team dictionary file (a JSON array of {name, tag, synonyms}) as
-    (ord, name, tag, synonyms), ord being the position in the file."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
-        F.posexplode(F.from_json("value", T.ArrayType(TEAM_ENTRY))).alias("ord", "e")
-    ).select(F.col("ord").cast("int"), "e.name", "e.tag", "e.synonyms")
+    """A team dictionary file as (ord, name, tag, synonyms), ord being the position in the file.
+
+    The file is a JSON list of objects with the strings name and tag and the list of strings synonyms; other
+    fields are ignored.  A missing file or a file of another form fails here, before anything is tagged.
+    """
+    rows = []
+    for ord_, entry in enumerate(_read_list(spark, path)):
+        fields = entry if isinstance(entry, dict) else {}
+        name, tag, synonyms = (fields.get(k) for k in ("name", "tag", "synonyms"))
+        listed = isinstance(synonyms, list) and all(isinstance(s, str) for s in synonyms)
+        if not (isinstance(name, str) and isinstance(tag, str) and listed):
+            raise DictionaryError(f"entry {ord_} of {path} lacks a name, a tag or a list of synonyms")
+        rows.append((ord_, name, tag, synonyms))
+    return spark.createDataFrame(rows, T.StructType([T.StructField("ord", T.IntegerType()), *TEAM_ENTRY.fields]))
 
 
 def read_contexts_json(spark: SparkSession, path: str) -> DataFrame:
-    """A context dictionary file (a JSON array of strings) as (ord, term)."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
-        F.posexplode(F.from_json("value", T.ArrayType(T.StringType()))).alias("ord", "term")
-    ).select(F.col("ord").cast("int"), "term")
+    """A context dictionary file, a JSON list of strings, as (ord, term); see ``read_teams_json``."""
+    terms = _read_list(spark, path)
+    for ord_, term in enumerate(terms):
+        if not isinstance(term, str):
+            raise DictionaryError(f"entry {ord_} of {path} is no string")
+    return spark.createDataFrame(list(enumerate(terms)), "ord int, term string")
 
 
 def _flat_synonyms(teams: DataFrame) -> DataFrame:
