@@ -43,14 +43,11 @@ def frequent_grams(words: DataFrame, share: float = GRAM_SHARE) -> frozenset[str
 
     There are fewer than 1 / ``share`` of each length, whatever the number of words."""
     size = F.length("word")
-    grams = F.flatten(
-        F.array(
-            *[
-                F.transform(F.sequence(F.lit(1), size - q + 1), lambda p, q=q: F.substring("word", p, F.lit(q)))
-                for q in range(SHORTEST + 1, LONGEST + 1)
-            ]
-        )
-    )
+
+    def grams_of(q: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), size - q + 1), lambda p: F.substring("word", p, F.lit(q)))
+
+    grams = F.flatten(F.array(*map(grams_of, range(SHORTEST + 1, LONGEST + 1))))
     counted = words.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     totals = words.agg(*[F.sum(size - q + 1).alias(str(q)) for q in range(SHORTEST + 1, LONGEST + 1)]).first()
     least = [(q, (totals[str(q)] or 0) * share) for q in range(SHORTEST + 1, LONGEST + 1)]
