@@ -1,12 +1,10 @@
 """Answer a whole log of dashboard requests in one job.
 
-Each request asks for the dashboard page over its own date range and team.
-Rather than filter the mentions once per request, the mentions are reduced to
-daily aggregates once, per team and for all teams together, and every request
-is expanded into its days and joined to those aggregates on (day, view).  The
-joins are equi-joins on the day and view, the sums per request run as partial
-plus final aggregations, and each ranking keeps only its top rows per request
-before the final shuffle.  A request never reads mention rows outside its days.
+Each request asks for the dashboard page over its own dates and team.  Many ask for the same page, so each page is
+made once and then joined to its requests.  Mentions are reduced to daily summaries once, and these to blocks of
+1, 4, 16 ... days; any range of dates is a few such blocks, however long it is.  A join therefore moves
+summaries, whose size a day's vocabulary bounds, and never the mentions of a whole day.  Only requests for all
+mentions of a range read rows by day, and those are split over many keys.
 """
 
 from __future__ import annotations
@@ -15,42 +13,106 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.ranking import number_rows, top_k_per_group
-from pitchside.operators.reports import recent_order, word_order
+from pitchside.operators.reports import recent_order
+from pitchside.operators.rollups import daily_summary
+from pitchside.session import snapshot
 from pitchside.sources.lexicon import resolve_team_names
 
 OUT_COLUMNS = ["request_id", "section", "rank", "label", "n"]
-
-
-def _views(m: DataFrame) -> DataFrame:
-    """Each mention row once under its team's view and once under the All view:
-    (is_all, view) with view the tag, or null for All."""
-    return m.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(F.lit(False).alias("is_all"), F.col("team").alias("view")),
-                F.struct(F.lit(True).alias("is_all"), F.lit(None).cast("string").alias("view")),
-            )
-        ),
+# The view over all teams; a team's view is its tag behind a colon.
+ALL = ""
+# Each level of blocks has blocks of this many times as many days, a power of two.
+WIDER = 4
+_BITS = WIDER.bit_length() - 1
+# Over how many keys the mentions of one day and view are spread when whole rows are joined.
+SPREAD = 32
+
+
+def _team_view(tag: Column) -> Column:
+    return F.concat(F.lit(":"), tag)
+
+
+def _blocks(first: Column, end: Column, levels: int) -> Column:
+    """The days from ``first`` to before ``end`` as few blocks (level, block): at every level those at either side
+    that do not fill a block of the next level."""
+    found = []
+    for level in range(levels):
+        low = F.shiftright(first + (1 << _BITS * level) - 1, _BITS * level)
+        high = F.shiftright(end, _BITS * level)
+        if level + 1 == levels:
+            sides = [(low, high)]
+        else:
+            left = F.least(F.shiftright(low + WIDER - 1, _BITS) * WIDER, high)
+            sides = [(low, left), (F.greatest(F.shiftright(high, _BITS) * WIDER, left), high)]
+        for a, b in sides:
+            blocks = F.when((low < high) & (a < b), F.sequence(a, b - 1))
+            found.append(F.struct(F.lit(level).alias("level"), blocks.alias("blocks")))
+    taken = F.filter(F.array(*found), lambda side: side["blocks"].isNotNull())
+    each = F.transform(
+        taken, lambda side: F.transform(side["blocks"], lambda x: F.struct(side["level"].alias("level"), x.alias("block")))
     )
+    return F.flatten(each)
 
 
-def _view_match(left: DataFrame, right: DataFrame) -> Column:
-    return (
-        (left["day"] == right["created_date"])
-        & (left["is_all"] == right["is_all"])
-        & left["view"].eqNullSafe(right["view"])
+def _in_blocks(days: DataFrame, levels: int) -> DataFrame:
+    """Rows with a ``created_date`` once for every level of blocks."""
+    day = F.unix_date("created_date")
+    each = F.array(
+        *[F.struct(F.lit(k).alias("level"), F.shiftright(day, _BITS * k).alias("block")) for k in range(levels)]
     )
+    return days.select("*", F.inline(each)).drop("created_date")
 
 
-def _long(df: DataFrame, section: str, rank: Column, label: Column, n: Column) -> DataFrame:
-    return df.select(
-        "request_id",
-        F.lit(section).alias("section"),
-        rank.cast("int").alias("rank"),
-        label.cast("string").alias("label"),
-        n.cast("bigint").alias("n"),
+def _views(m: DataFrame) -> DataFrame:
+    """Each row under the view of all teams and, if it has a team, under its team's."""
+    return m.select("*", F.explode(F.array_compact(F.array(F.lit(ALL), _team_view(F.col("team"))))).alias("view"))
+
+
+def _page_totals(parts: DataFrame, m: DataFrame, levels: int) -> DataFrame:
+    """(page, section, label, n): the sums of all sections over the blocks of each page."""
+    daily = _views(daily_summary(m))
+    # The view over all teams also ranks them by their counts.
+    teams = daily.where((F.col("view") == ALL) & (F.col("section") == "count"))
+    teams = teams.withColumns({"section": F.lit("teams"), "label": F.col("team")})
+    keys = ["created_date", "view", "section", "label"]
+    by_day = daily.unionByName(teams).groupBy(*keys).agg(F.sum("n").alias("n"))
+    block = ["level", "block", "view"]
+    blocks = _in_blocks(by_day, levels).groupBy(*block, "section", "label").agg(F.sum("n").alias("n"))
+    return parts.join(blocks, block).groupBy("page", "section", "label").agg(F.sum("n").alias("n"))
+
+
+def _recent(pages: DataFrame, parts: DataFrame, m: DataFrame, levels: int) -> DataFrame:
+    """(page, all_rows, rank, label): the latest mentions of each page, as many as any of its requests wants;
+    with ``all_rows``, every mention, for the requests without a limit."""
+    rows = _views(m.select("created_date", "created_at", "tweet_id", "team"))
+    most = pages.agg(F.max("most")).first()[0] or 0
+    # Each day keeps what any page can use, then each block does.
+    newest = top_k_per_group(rows, ["created_date", "view"], recent_order(), most).drop("rank")
+    block = ["level", "block", "view"]
+    newest = top_k_per_group(_in_blocks(newest, levels), block, recent_order(), most).drop("rank")
+    some = parts.where("most > 0").join(newest, block)
+    some = top_k_per_group(some, ["page"], recent_order(), most).select("page", F.lit(False).alias("all_rows"), "rank", "tweet_id")
+
+    days = pages.where("unlimited").select(
+        "page",
+        "view",
+        F.explode(F.sequence("first", F.col("end") - 1)).alias("day"),
     )
+    days = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    spread = rows.withColumns(
+        {
+            "day": F.unix_date("created_date"),
+            "part": F.pmod(F.xxhash64("tweet_id", "created_at"), F.lit(SPREAD)).cast("int"),
+        }
+    )
+    # A distributed sort numbers them, never one task per page.
+    numbered = number_rows(days.join(spread, ["day", "part", "view"]), [F.col("page").asc(), *recent_order()], "at")
+    starts = numbered.groupBy("page").agg(F.min("at").alias("start"))
+    every = numbered.join(starts, "page").select(
+        "page", F.lit(True).alias("all_rows"), (F.col("at") - F.col("start") + 1).alias("rank"), "tweet_id"
+    )
+    digits = F.col("tweet_id").cast("decimal(38,0)").cast("string")
+    return some.unionByName(every).select("page", "all_rows", "rank", digits.alias("label"))
 
 
 def answer_requests(m: DataFrame, requests: DataFrame, teams: DataFrame, k: int = 50) -> DataFrame:
@@ -62,100 +124,50 @@ def answer_requests(m: DataFrame, requests: DataFrame, teams: DataFrame, k: int
     range gives a count of 0 and nothing else.  ``m`` is read several times:
     pass a materialised DataFrame.
     """
+    nothing = F.lit(None)
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    view = F.coalesce(_team_view(F.col("tag")), F.lit(ALL))
     req = resolve_team_names(requests, teams).select(
-        "request_id", "start_date", "end_date", "team", "tweets_limit", "tag", "known"
-    )
-    errors = _long(req.where(~F.col("known")), "error", F.lit(None), F.col("team"), F.lit(None))
-    valid = req.where(F.col("known"))
-    empty = _long(
-        valid.where(F.col("end_date") <= F.col("start_date")), "count", F.lit(None), F.lit(None), F.lit(0)
-    )
-    live = valid.where(F.col("end_date") > F.col("start_date"))
-
-    # Expand each request into its days, clipped to the days that hold data so
-    # that a range of years outside the data costs nothing.
-    span = m.agg(F.min("created_date").alias("lo"), F.max("created_date").alias("hi")).first()
-    if span is None or span.lo is None:
-        days = live.select("*", F.lit(None).cast("date").alias("day")).where(F.lit(False))
-    else:
-        first = F.greatest(F.col("start_date"), F.lit(span.lo))
-        last = F.least(F.date_sub(F.col("end_date"), 1), F.lit(span.hi))
-        days = live.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("day"))
-    rd = days.select(
-        "request_id", "day", "tweets_limit",
-        F.col("tag").isNull().alias("is_all"), F.col("tag").alias("view"),
+        "request_id", "team", "tweets_limit", "known", start.alias("start"), end.alias("end"), view.alias("view")
     )
-
-    v = _views(m.where(F.col("created_date").isNotNull()))
-    counts = v.groupBy("created_date", "is_all", "view").agg(F.count(F.lit(1)).alias("n"))
-    words = (
-        v.select("created_date", "is_all", "view", F.inline("words_count"))
-        .groupBy("created_date", "is_all", "view", "word")
-        .agg(F.sum("count").alias("n"))
-    )
-    ctx = (
-        v.select("created_date", "is_all", "view", F.explode("contexts").alias("context"))
-        .groupBy("created_date", "is_all", "view", "context")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    # count
-    c = rd.join(counts, _view_match(rd, counts)).groupBy("request_id").agg(F.sum("n").alias("n"))
-    count_rows = _long(
-        live.select("request_id").join(c, "request_id", "left"),
-        "count", F.lit(None), F.lit(None), F.coalesce(F.col("n"), F.lit(0)),
+    req = req.withColumn("page", F.concat_ws("|", "start", "end", "view"))
+    known = req.where("known")
+    live = known.where(F.col("end") > F.col("start"))
+
+    m = m.where(F.col("created_date").isNotNull())
+    # Ranges are cut to the days that hold data, so that years without any cost nothing.
+    day = F.unix_date("created_date")
+    span = m.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    first, last = (0, -1) if span.first is None else (span.first, span.last)
+    pages = live.groupBy("page", "start", "end", "view").agg(
+        F.max("tweets_limit").alias("most"), F.bool_or(F.col("tweets_limit").isNull()).alias("unlimited")
     )
-
-    # words: sum per request, then the k best per request
-    wt = rd.join(words, _view_match(rd, words)).groupBy("request_id", "word").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n")
-    )
-    wt = top_k_per_group(wt, ["request_id"], word_order(), k)
-    word_rows = _long(wt, "words", F.col("rank"), F.col("word"), F.col("n"))
-
-    # contexts: all of them, ranked per request
-    ct = rd.join(ctx, _view_match(rd, ctx)).groupBy("request_id", "context").agg(F.sum("n").alias("n"))
-    ct = top_k_per_group(ct, ["request_id"], [F.col("n").desc(), F.col("context").asc()], None)
-    ctx_rows = _long(ct, "contexts", F.col("rank"), F.col("context"), F.col("n"))
-
-    # teams: only for requests over all teams
-    team_counts = counts.where(~F.col("is_all")).select(
-        "created_date", F.lit(True).alias("is_all"), F.lit(None).cast("string").alias("view"),
-        F.col("view").alias("team"), "n",
+    pages = pages.withColumns(
+        {"first": F.greatest("start", F.lit(first)), "end": F.least("end", F.lit(last + 1))}
     )
-    rd_all = rd.where(F.col("is_all"))
-    tt = rd_all.join(team_counts, _view_match(rd_all, team_counts)).groupBy("request_id", "team").agg(
-        F.sum("n").alias("n")
+    pages = snapshot(pages.where(F.col("first") < F.col("end")).drop("start"))
+    levels = -(-max(last - first, 1).bit_length() // _BITS)
+    parts = pages.select("page", "view", "most", F.inline(_blocks(F.col("first"), F.col("end"), levels)))
+
+    totals = snapshot(_page_totals(parts, m, levels))
+    best = [F.col("n").desc(), F.col("label").asc_nulls_last()]
+    ranked = top_k_per_group(totals.where("section = 'words'"), ["page"], best, k).unionByName(
+        top_k_per_group(totals.where("section in ('contexts', 'teams')"), ["page", "section"], best, None)
     )
-    tt = top_k_per_group(tt, ["request_id"], [F.col("n").desc(), F.col("team").asc_nulls_last()], None)
-    team_rows = _long(tt, "teams", F.col("rank"), F.col("team"), F.col("n"))
-
-    # recent: per (day, view) only the newest rows any limited request can use
-    # are kept before the join, so a limited request ranks at most cap rows per
-    # day.  Requests without a limit list every row of their range; those are
-    # numbered by a distributed sort, never in one task per request.
-    rows = v.select("created_date", "is_all", "view", "created_at", "tweet_id", "team")
-    keep = ["request_id", "created_at", "tweet_id", "team"]
-    limited = rd.where(F.col("tweets_limit").isNotNull() & (F.col("tweets_limit") > 0))
-    cap = live.agg(F.max("tweets_limit").alias("cap")).first().cap
-    recent_rows = None
-    if cap is not None and cap > 0:
-        newest = top_k_per_group(rows, ["created_date", "is_all", "view"], recent_order(), int(cap)).drop("rank")
-        lj = limited.join(newest, _view_match(limited, newest)).select(*keep, "tweets_limit")
-        lr = top_k_per_group(lj, ["request_id"], recent_order(), None)
-        lr = lr.where(F.col("rank") <= F.col("tweets_limit"))
-        recent_rows = lr.select(*keep, "rank")
-    unlimited = rd.where(F.col("tweets_limit").isNull())
-    uj = unlimited.join(rows, _view_match(unlimited, rows)).select(*keep)
-    ur = number_rows(uj, [F.col("request_id").asc(), *recent_order()], "g")
-    starts = ur.groupBy("request_id").agg(F.min("g").alias("g0"))
-    ur = ur.join(starts, "request_id").select(*keep, (F.col("g") - F.col("g0") + 1).alias("rank"))
-    recent_rows = ur if recent_rows is None else recent_rows.unionByName(ur)
-    recent_rows = _long(
-        recent_rows, "recent", F.col("rank"), F.col("tweet_id").cast("decimal(38,0)").cast("string"), F.lit(None)
-    )
-
-    out = errors
-    for part in (empty, count_rows, word_rows, ctx_rows, team_rows, recent_rows):
-        out = out.unionByName(part)
-    return out.select(*OUT_COLUMNS)
+    sections = live.select("request_id", "page").join(ranked, "page").select(*OUT_COLUMNS)
+    # A page without any mention still has its count.
+    counts = totals.where("section = 'count'").select("page", "n")
+    counted = known.select("request_id", "page").join(counts, "page", "left")
+    counted = counted.select(
+        "request_id", F.lit("count"), nothing.cast("int"), nothing.cast("string"), F.coalesce("n", F.lit(0))
+    ).toDF(*OUT_COLUMNS)
+
+    asked = live.select("request_id", "page", "tweets_limit", F.col("tweets_limit").isNull().alias("all_rows"))
+    recent = asked.join(_recent(pages, parts, m, levels), ["page", "all_rows"])
+    recent = recent.where(F.col("all_rows") | (F.col("rank") <= F.col("tweets_limit"))).select(
+        "request_id", F.lit("recent"), F.col("rank").cast("int"), "label", nothing.cast("bigint")
+    ).toDF(*OUT_COLUMNS)
+    errors = req.where(~F.col("known")).select(
+        "request_id", F.lit("error"), nothing.cast("int"), "team", nothing.cast("bigint")
+    ).toDF(*OUT_COLUMNS)
+    return errors.unionByName(counted).unionByName(sections).unionByName(recent)

@@ -147,24 +147,21 @@ def redelivered_copies(messages: DataFrame) -> DataFrame:
 
 def daily_summary(m: DataFrame) -> DataFrame:
     """(created_date, team, section, label, n) of mention rows with a date, for sections count (rows), words (sums of
-    their counts) and contexts (rows that list them).
-
-    Each row gives its entries in place, so that all sections come from one scan and one aggregation.
-    """
-
-    def entry(section: str, label: Column, n: Column) -> Column:
-        return F.struct(
-            F.lit(section).alias("section"), label.cast("string").alias("label"), n.cast("bigint").alias("n")
-        )
-
-    def entries(values: Column, one) -> Column:
-        return F.coalesce(F.transform(values, one), F.array().cast("array<struct<section:string,label:string,n:bigint>>"))
-
-    words = entries(F.col("words_count"), lambda w: entry("words", w["word"], F.coalesce(w["count"], F.lit(0))))
-    contexts = entries(F.array_distinct("contexts"), lambda c: entry("contexts", c, F.lit(1)))
-    all_entries = F.concat(F.array(entry("count", F.lit(None), F.lit(1))), words, contexts)
-    dated = m.where(F.col("created_date").isNotNull()).select("created_date", "team", F.inline(all_entries))
-    return dated.groupBy("created_date", "team", "section", "label").agg(F.sum("n").alias("n"))
+    their counts) and contexts (rows that list them).  Each section reads its own columns only."""
+    day = ["created_date", "team"]
+    dated = m.where(F.col("created_date").isNotNull())
+
+    def section(name: str, rows: DataFrame, label: Column, n: Column) -> DataFrame:
+        summed = rows.groupBy(*day, label.alias("label")).agg(n.cast("bigint").alias("n"))
+        return summed.select(*day, F.lit(name).alias("section"), "label", "n")
+
+    words = dated.select(*day, F.inline("words_count"))
+    contexts = dated.select(*day, F.explode(F.array_distinct("contexts")).alias("context"))
+    return (
+        section("count", dated, F.lit(None).cast("string"), F.count(F.lit(1)))
+        .unionByName(section("words", words, F.col("word"), F.coalesce(F.sum("count"), F.lit(0))))
+        .unionByName(section("contexts", contexts, F.col("context"), F.count(F.lit(1))))
+    )
 
 
 def summary_totals(summaries: DataFrame, start: dt.date, end: dt.date, tag: str | None = None) -> DataFrame:
