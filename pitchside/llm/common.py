@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pitchside.session import new_run_dir
+from pitchside.session import new_run_dir, use_small_batches
 
 #: Bytes of one input column that a task turns into Python values at a time.
 SLICE_BYTES = 8 << 20
@@ -46,6 +46,7 @@ def append_columns(
     values per field.  The other columns pass through untouched; an existing
     column named as a new one is replaced.
     """
+    use_small_batches(df.sparkSession)
     new = {name.lower() for name, _, _ in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     added = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind, _ in fields))

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,14 @@ from pyspark.sql import Window
 
 from pitchside.llm.common import saved, slices, utf8_bytes
 from pitchside.llm.components import components
+from pitchside.session import use_small_batches
 
 #: n-grams whose frequency is known to the order; the others count as rare.
 FREQUENT = 1 << 17
 #: n-grams counted together by a task, and the least count there that is passed on.
 COUNTED, LEAST_COUNT = 1 << 21, 4
-#: Parts that the suffix filter cuts a set into.
-PARTS = 32
+#: Parts that the suffix filter cuts a set into, first for the join and then for the pairs that it finds.
+PARTS, FINE_PARTS = 32, 256
 #: Bits of the filter that spares making sets which nobody compares (16 MB).
 FILTER_BITS = 1 << 27
 #: Word digests remembered by a task; the table is emptied when it is full.
@@ -78,9 +80,9 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def _over_texts(
-    docs: DataFrame, n: int, schema: str, make: Callable, ids: DataFrame | None = None
+    docs: DataFrame, n: int, name: str, schema: str, make: Callable, ids: DataFrame | None = None
 ) -> DataFrame:
-    """What ``make()(ids, shingles, texts)`` yields per slice of rows and, with texts of None, at a task's end.
+    """What ``make()(ids, shingles, texts)`` yields per slice of rows and, with texts of None, at a task's end, saved.
 
     With ``ids``, only for rows whose id is there, and perhaps for a few more, without moving any text.
     """
@@ -99,11 +101,21 @@ def _over_texts(
                 yield from step(part.column("id").to_pylist(), of, utf8_bytes(part.column("text")))
         yield from step([], of, None)
 
-    return docs.mapInArrow(run, schema)
+    use_small_batches(docs.sparkSession)
+    found = saved(docs.mapInArrow(run, schema), name)
+    if bits is not None:
+        bits.destroy()
+    return found
+
+
+def _fine_parts(s: np.ndarray) -> bytes | None:
+    """How many n-grams are in each of ``FINE_PARTS`` parts of a set, a byte each; none for sets too large for that."""
+    counts = np.bincount(s & (FINE_PARTS - 1), minlength=FINE_PARTS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
 
 
 def _set_rows(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: size, digest and parts of its set.  Also rows (ngram, seen) of n-grams frequent in a task."""
+    """Per document: size, digest and both kinds of parts of its set.  Also rows (ngram, seen) of n-grams frequent in a task."""
 
     def make():
         held: list[np.ndarray] = []
@@ -113,7 +125,7 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
             held.clear()
             often = counts >= LEAST_COUNT
             k = int(often.sum())
-            none = [pa.nulls(k, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()))]
+            none = [pa.nulls(k, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.binary())]
             return pa.RecordBatch.from_arrays([*none, pa.array(grams[often]), pa.array(counts[often])], names=names)
 
         def step(ids, of, texts):
@@ -131,6 +143,7 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(parts, pa.list_(pa.int32())),
+                    pa.array(map(_fine_parts, sets), pa.binary()),
                     pa.nulls(k, pa.int64()),
                     pa.nulls(k, pa.int64()),
                 ],
@@ -141,8 +154,9 @@ def _set_rows(docs: DataFrame, n: int) -> DataFrame:
 
         return step
 
-    names = ["id", "n", "digest", "parts", "ngram", "seen"]
-    return _over_texts(docs, n, "id bigint, n bigint, digest binary, parts array<int>, ngram bigint, seen bigint", make)
+    schema = "id bigint, n bigint, digest binary, parts array<int>, fine binary, ngram bigint, seen bigint"
+    names = ["id", "n", "digest", "parts", "fine", "ngram", "seen"]
+    return _over_texts(docs, n, "set-rows", schema, make)
 
 
 def _prefixes(
@@ -180,7 +194,9 @@ def _prefixes(
 
         return step
 
-    return _over_texts(docs, n, "id bigint, n bigint, ngrams array<bigint>, rare bigint", make, ids)
+    found = _over_texts(docs, n, "prefixes", "id bigint, n bigint, ngrams array<bigint>, rare bigint", make, ids)
+    shared.destroy()
+    return found
 
 
 def _needed(n1: Column, n2: Column, percent: int) -> Column:
@@ -207,6 +223,19 @@ def _suffixes(percent: int) -> Column:
     return most >= _needed(F.col("a.n"), F.col("b.n"), percent)
 
 
+def _share_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffix filter once more, on the fine parts of pairs (u, v, needed, fine_u, fine_v)."""
+    for batch in batches:
+        a, b = (batch.column(name) for name in ("fine_u", "fine_v"))
+        unknown = pc.or_(pc.is_null(a), pc.is_null(b)).to_numpy(zero_copy_only=False)
+        none = bytes(FINE_PARTS)
+        a, b = (
+            np.frombuffer(b"".join(x or none for x in side.to_pylist()), np.uint8).reshape(-1, FINE_PARTS) for side in (a, b)
+        )
+        enough = np.minimum(a, b).sum(axis=1, dtype=np.int64) >= batch.column("needed").to_numpy()
+        yield batch.select(["u", "v", "needed"]).filter(pa.array(enough | unknown))
+
+
 class _Verifier:
     """Compares pairs of classes by their whole sets."""
 
@@ -224,16 +253,18 @@ class _Verifier:
 
             return step
 
-        return _over_texts(self.docs, self.n, "id bigint, ngrams array<bigint>", make, ids)
+        return _over_texts(self.docs, self.n, "sets", "id bigint, ngrams array<bigint>", make, ids)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of distinct ``pairs`` (u, v)."""
         a, b = self.classes.alias("a"), self.classes.alias("b")
         pairs = pairs.join(a, F.col("u") == F.col("a.id")).join(b, F.col("v") == F.col("b.id"))
         needed = _needed(F.col("a.n"), F.col("b.n"), self.percent).alias("needed")
-        pairs = saved(pairs.filter(_suffixes(self.percent)).select("u", "v", needed), "pairs")
+        parts = F.col("a.fine").alias("fine_u"), F.col("b.fine").alias("fine_v")
+        pairs = pairs.filter(_suffixes(self.percent)).select("u", "v", needed, *parts)
+        pairs = saved(pairs.mapInArrow(_share_enough, "u bigint, v bigint, needed bigint"), "pairs")
         ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-        sets = saved(self._sets(ids), "sets")
+        sets = self._sets(ids)
         for end in ("u", "v"):
             pairs = pairs.join(sets.withColumnsRenamed({"id": end, "ngrams": f"set_{end}"}), end)
         common = F.size(F.array_intersect("set_u", "set_v"))
@@ -255,7 +286,7 @@ def similar_groups(
     an id are linked with nothing and have no component.
     """
     docs = df.select(df[id_column].cast("bigint").alias("id"), df[text].alias("text"))
-    rows = saved(_set_rows(docs, n), "set-rows")
+    rows = _set_rows(docs, n)
     texts = rows.filter("ngram is null")
     top = rows.filter("ngram is not null").groupBy("ngram").agg(F.sum("seen").alias("seen"))
     top = top.orderBy(F.desc("seen"), "ngram").limit(FREQUENT).toPandas().sort_values("ngram")
@@ -263,9 +294,12 @@ def similar_groups(
 
     real = texts.filter("n > 0 and id is not null")
     classes = saved(
-        real.groupBy("digest", "n").agg(F.min("id").alias("id"), F.first("parts").alias("parts")), "classes"
+        real.groupBy("digest", "n").agg(
+            F.min("id").alias("id"), F.first("parts").alias("parts"), F.first("fine").alias("fine")
+        ),
+        "classes",
     )
-    prefixes = saved(_prefixes(docs, classes.select("id"), n, percent, frequent), "prefixes")
+    prefixes = _prefixes(docs, classes.select("id"), n, percent, frequent)
     entries = prefixes.select(
         "id", "n", "rare", F.posexplode("ngrams").alias("at", "ngram")
     )
