@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import append_columns, saved
+from pitchside.llm.common import append_columns, saved, unused
 
 #: Sites that must carry a line before it counts as boilerplate.
 SITES = 3
@@ -64,8 +64,7 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     task.  Lines of a single site, which are most, get no sketch.  Only lines whose estimate could be on
     either side of the limit are counted exactly.
     """
-    key = F.xxhash64("site")
-    ends = lines.groupBy("a", "b", "least").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    ends = lines.groupBy("a", "b", "least").agg(F.min("site").alias("low"), F.max("site").alias("high"))
     sketched = lines.join(ends.filter("low != high or least < 2").select("a", "b"), ["a", "b"], "left_semi")
     estimates = saved(
         sketched.groupBy("a", "b", "least")
@@ -98,15 +97,16 @@ def cut_boilerplate(
     Two sites are enough for lines of ``LONG`` words; those of fewer than ``words`` words need ``SHORT_SITES``.
     The document with the smallest id keeps such a line, so text copied between sites survives once.  Lines are
     compared without outer and repeated white space.  Adds ``n_cut``, the number of lines cut; a column of that
-    name is replaced.  Null texts stay null; a text that loses every line becomes empty.  A missing site is a site of its own.  Rows without an
-    id keep a line only where no row with an id has it.
+    name is replaced.  Null texts stay null; a text that loses every line becomes empty.  A missing site is a site of
+    its own.  Rows without an id keep a line only where no row with an id has it.
     """
     site = df[site] if isinstance(site, str) else site
     row = F.xxhash64(df[text])
     docs = df.select(
         F.coalesce(df[id_column].cast("bigint"), F.lit(_NO_ID)).alias("id"),
         row.alias("row"),
-        F.coalesce(site.cast("string"), F.lit("")).alias("site"),
+        # A digest, since sketches leave out empty strings and nulls.
+        F.xxhash64(site.cast("string"), site.isNull()).alias("site"),
         df[text].alias("text"),
     )
     lines = saved(_lines(docs, sites, words), "lines")  # read four times below
@@ -114,17 +114,17 @@ def cut_boilerplate(
         lines.join(spread_lines(lines), ["a", "b"])
         .filter("id != first")
         .groupBy("id", "row")
-        .agg(F.collect_set("at").alias("_cut"))
+        .agg(F.collect_set("at").alias("cut"))
     )
-    keyed = df.withColumns({"_id": F.coalesce(df[id_column].cast("bigint"), F.lit(_NO_ID)), "_row": row})
-    marked = keyed.join(
-        cuts.withColumnsRenamed({"id": "_id", "row": "_row"}), ["_id", "_row"], "left"
-    ).drop("_id", "_row")
+    key, row_key, gone_lines = unused(df, "id", "row", "cut")
+    keyed = df.withColumns({key: F.coalesce(df[id_column].cast("bigint"), F.lit(_NO_ID)), row_key: row})
+    cuts = cuts.withColumnsRenamed({"id": key, "row": row_key, "cut": gone_lines})
+    marked = keyed.join(cuts, [key, row_key], "left").drop(key, row_key)
 
     def cutter():
         def cut(part: pa.RecordBatch) -> list[list]:
             texts, counts = [], []
-            for value, gone in zip(part.column(text), part.column("_cut"), strict=True):
+            for value, gone in zip(part.column(text), part.column(gone_lines), strict=True):
                 value, gone = value.as_py(), set(gone.as_py() or ())
                 if gone:
                     value = "\n".join(line for i, line in enumerate(value.split("\n")) if i not in gone)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import saved
+from pitchside.llm.common import saved, unused
 
 #: Counting cells per shard; a cell is numbered on its own, so each holds a
 #: few hundred thousand of 10^10 records in 16 shards.
@@ -50,18 +50,19 @@ def place(
     key = [df[k] for k in keys]
     more = F.lit(None).cast("int") if grown is None else shard_of(key, [*weights, grown])
     cell = F.pmod(F.xxhash64(*key, *[df[c] for c in spread], F.lit("cell")), F.lit(CELLS)).cast("int")
-    placed = df.withColumns({"shard": shard_of(key, weights), "grown_shard": more, "_cell": cell})
+    cells, start = unused(df, "cell", "start")
+    placed = df.withColumns({"shard": shard_of(key, weights), "grown_shard": more, cells: cell})
     placed = saved(placed, "shards")
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("shard").orderBy(cells).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        placed.groupBy("shard", "_cell")
+        placed.groupBy("shard", cells)
         .count()
-        .select("shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+        .select("shard", cells, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(start))
     )
-    inside = Window.partitionBy("shard", "_cell").orderBy(*keys, *spread)
+    inside = Window.partitionBy("shard", cells).orderBy(*keys, *spread)
     # The starts have at most CELLS rows per shard, whatever the input.
     return (
-        placed.join(F.broadcast(starts), ["shard", "_cell"])
-        .withColumn("slot", F.col("_start") + F.row_number().over(inside) - 1)
-        .drop("_cell", "_start")
+        placed.join(F.broadcast(starts), ["shard", cells])
+        .withColumn("slot", F.col(start) + F.row_number().over(inside) - 1)
+        .drop(cells, start)
     )

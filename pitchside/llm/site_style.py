@@ -10,19 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from math import log
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import append_columns, saved, slices
+from pitchside.llm.common import append_columns, saved, slices, unused
 
 #: Share of those pages that must have a text before it can be template.
 SHARE = 0.5
 #: Texts below this importance go.
 LEAST_IMPORTANCE = 0.1
+#: Pages that share their longest text are versions of one article if it has at least this many words.
+PARAGRAPH = 25
+#: Over how many keys the pages of a host are spread when they meet its template.
+SPREAD = 32
 #: Hosts whose template a task remembers.
 HOSTS = 1000
 
@@ -74,10 +77,11 @@ _COMMENTED = _BESIDES | {"article", "entry", "post", "reader", "user"}
 
 
 class _Node:
-    __slots__ = ("children", "drop", "firm", "main", "path", "tag", "text")
+    __slots__ = ("children", "drop", "firm", "form", "main", "path", "tag", "text")
 
-    def __init__(self, tag: str, path: int, drop: bool, firm: bool, main: bool, text: str = "") -> None:
-        self.tag, self.path, self.drop, self.firm, self.main, self.text = tag, path, drop, firm, main, text
+    def __init__(self, tag: str, path: int, drop: bool, firm: bool, form: bool, main: bool, text: str = "") -> None:
+        self.tag, self.path, self.drop, self.firm, self.form = tag, path, drop, firm, form
+        self.main, self.text = main, text
         self.children: list[_Node] = []
 
 
@@ -101,7 +105,7 @@ class _Tree(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = _Node("", 0, False, False, False)
+        self.root = _Node("", 0, False, False, False, False)
         self.open = [self.root]
         self.words: list[str] = []
         self.feed(html)
@@ -113,7 +117,7 @@ class _Tree(HTMLParser):
         self.words.clear()
         if text:
             top = self.open[-1]
-            top.children.append(_Node("#text", top.path, top.drop, top.firm, top.main, text))
+            top.children.append(_Node("#text", top.path, top.drop, top.firm, top.form, top.main, text))
 
     def handle_data(self, data: str) -> None:
         self.words.append(data)
@@ -141,9 +145,10 @@ class _Tree(HTMLParser):
         top = self.open[-1]
         firm = top.firm or comments or tag in _ASIDE or tag in _NOT_TEXT
         begins = tag in _MAIN and not firm
-        declared = other or tag == "form" or (tag == "header" and not top.main)
+        declared = other or (tag == "header" and not top.main)
         drop = firm or declared or (top.drop and not begins)
-        node = _Node(tag, _digest(top.path, tag, named), drop, firm, top.main or begins)
+        form = tag == "form" or (top.form and not begins)
+        node = _Node(tag, _digest(top.path, tag, named), drop, firm, form, top.main or begins)
         top.children.append(node)
         self.open.append(node)
 
@@ -170,8 +175,9 @@ def _walk(root: _Node) -> list[_Node]:
 def site_template(pages: DataFrame) -> DataFrame:
     """The texts of low importance of each host: one row (host, nodes) for hosts that have any.
 
-    ``nodes`` holds (node, shown, k, m): the path and the digest of a text, and that it is on ``k`` of the ``m`` pages
-    that have its path.  Its importance is 1 - log k / log m.  Copies of a page count once.  Partial sums make a large host as
+    ``nodes`` holds (node, shown): the path and the digest of a text that is on ``k`` of the ``m`` pages that have its
+    path.  Its importance is 1 - log k / log m.  Versions of one article count once, so that no
+    number of them makes it template.  Partial sums make a large host as
     cheap as many small ones, and what is kept is as small as its template.
     """
 
@@ -180,8 +186,11 @@ def site_template(pages: DataFrame) -> DataFrame:
             for part in slices(batch, "html"):
                 rows: list[tuple] = []
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-                    seen = {(n.path, _digest(n.text)) for n in _walk(_Tree(html or "").root) if n.tag == "#text"}
-                    page = _digest(*sorted(seen))
+                    found = [n for n in _walk(_Tree(html or "").root) if n.tag == "#text"]
+                    seen = {(n.path, _digest(n.text)) for n in found}
+                    texts = [n.text for n in found if not n.drop]
+                    longest = max(texts, key=lambda text: (len(text), text), default="")
+                    page = _digest(longest) if len(longest.split()) >= PARAGRAPH else _digest(*sorted(seen))
                     rows.extend((host, node, shown, page) for node, shown in seen)
                 if rows:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), names=names)
@@ -195,26 +204,20 @@ def site_template(pages: DataFrame) -> DataFrame:
     shown = shown.filter("k > 1").join(pages_with, ["host", "node"])
     low = F.log("k") > (1 - LEAST_IMPORTANCE) * F.log("m")
     template = shown.filter((F.col("k") >= F.col("m") * SHARE) & low)
-    return template.groupBy("host").agg(F.collect_list(F.struct("node", "shown", "k", "m")).alias("nodes"))
+    return template.groupBy("host").agg(F.collect_list(F.struct("node", "shown")).alias("nodes"))
 
 
-def main_text(html: str | None, template: dict[tuple[int, int], tuple[int, int]]) -> str:
-    """The article of a page: its blocks, joined by one space.
-
-    ``template`` maps (node, shown) to (k, m).  Few pages with mostly the same text are likelier versions of one
-    article than a template, so the share of the page that is template, divided by ``k``, adds to the importance.
-    """
+def main_text(html: str | None, template: set[tuple[int, int]]) -> str:
+    """The article of a page: its blocks without those in ``template`` (node, shown), joined by one space."""
     texts = [n for n in _walk(_Tree(html or "").root) if n.tag == "#text" and not n.drop]
+    in_form = [n for n in texts if n.form]
+    # Some servers put the whole page into a form; one with most of the text and a paragraph is no form to fill in.
+    wraps = sum(len(n.text) for n in in_form) * 2 > sum(len(n.text) for n in texts)
+    if not (wraps and any(len(n.text.split()) >= PARAGRAPH for n in in_form)):
+        texts = [n for n in texts if not n.form]
     has_main = any(n.main for n in texts)
     texts = [n for n in texts if n.main == has_main]
-    found = [template.get((n.path, _digest(n.text))) if template else None for n in texts]
-    common = sum(len(n.text) for n, pages in zip(texts, found, strict=True) if pages)
-    share = common / max(1, sum(len(n.text) for n in texts))
-
-    def stays(pages: tuple[int, int] | None) -> bool:
-        return not pages or 1 - log(pages[0]) / log(pages[1]) + share / pages[0] >= LEAST_IMPORTANCE
-
-    return " ".join(n.text for n, pages in zip(texts, found, strict=True) if stays(pages))
+    return " ".join(n.text for n in texts if not template or (n.path, _digest(n.text)) not in template)
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column: str = "text") -> DataFrame:
@@ -222,27 +225,34 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", column:
 
     Hosts with a single page and pages without a valid address are judged by their markup alone.  An existing ``column`` is replaced.
     """
+    host_key, nodes_key, part_key = unused(pages, "host", "nodes", "part")
     host = F.lower(F.regexp_extract(F.coalesce(pages[url], F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    keyed = pages.withColumn("_host", host)
-    template = site_template(keyed.filter("_host != ''").select(F.col("_host").alias("host"), pages[html].alias("html")))
-    # Spark broadcasts the templates while they are small and else splits large hosts.
-    joined = keyed.join(template.withColumnsRenamed({"host": "_host", "nodes": "_nodes"}), "_host", "left")
+    keyed = pages.withColumn(host_key, host)
+    template = site_template(keyed.filter(F.col(host_key) != "").select(F.col(host_key).alias("host"), pages[html].alias("html")))
+    # Templates are small, so that each can meet its host's pages in many tasks.
+    template = template.select(
+        F.col("host").alias(host_key),
+        F.col("nodes").alias(nodes_key),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias(part_key),
+    )
+    part = F.pmod(F.xxhash64(pages[url], F.octet_length(pages[html])), F.lit(SPREAD)).cast("int")
+    joined = keyed.withColumn(part_key, part).join(template, [host_key, part_key], "left")
 
     def extractor():
-        known: dict[str, dict] = {}
+        known: dict[str, set] = {}
 
-        def template_of(host: str, nodes: pa.ListScalar) -> dict:
+        def template_of(host: str, nodes: pa.ListScalar) -> set:
             if host not in known:
                 if len(known) >= HOSTS:
                     known.clear()
-                known[host] = {(n["node"], n["shown"]): (n["k"], n["m"]) for n in nodes.as_py() or ()}
+                known[host] = {(n["node"], n["shown"]) for n in nodes.as_py() or ()}
             return known[host]
 
         def extract(part: pa.RecordBatch) -> list[list]:
-            hosts, nodes = part.column("_host").to_pylist(), part.column("_nodes")
+            hosts, nodes = part.column(host_key).to_pylist(), part.column(nodes_key)
             raw = part.column(html).to_pylist()
             return [[main_text(h, template_of(*site)) for h, *site in zip(raw, hosts, nodes, strict=True)]]
 
         return extract
 
-    return append_columns(joined, html, [(column, "string", pa.string())], extractor).drop("_host", "_nodes")
+    return append_columns(joined, html, [(column, "string", pa.string())], extractor).drop(host_key, nodes_key, part_key)

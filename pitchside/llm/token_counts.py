@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.common import append_columns
+from pitchside.llm.common import append_columns, unused
 from pitchside.llm.word_pieces import ChunkValues
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens bigint"
@@ -98,6 +98,6 @@ def count_tokens(df: DataFrame, vocabulary: str, cache: str, text: str = "text",
     counted.select("content", F.lit(counter.digest).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
     known = read_cache(spark, cache).filter(F.col("tokenizer") == counter.digest)
-    known = known.groupBy("content").agg(F.max("n_tokens").alias("_n")).withColumnRenamed("content", "_content")
-    rows = df.drop(column).withColumn("_content", content(text))
-    return rows.join(known, "_content").withColumnRenamed("_n", column).drop("_content")
+    (digest,) = unused(df, "content")
+    known = known.groupBy(F.col("content").alias(digest)).agg(F.max("n_tokens").alias(column))
+    return df.drop(column).withColumn(digest, content(text)).join(known, digest).drop(digest)

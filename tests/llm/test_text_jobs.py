@@ -95,6 +95,31 @@ def test_lines_on_many_sites_stay_once(spark):
     assert got[22] == got[23] == ("two sites have this line", 0)
 
 
+def test_a_missing_site_is_a_site_of_its_own(spark):
+    line = "all rights are reserved here"
+    rows = [(i, f"own {i}\n{line}", s) for i, s in enumerate(["a", "b", None, None])]
+    rows += [(i, f"own {i}\n{line} too", s) for i, s in enumerate(["", "", None, "a"], 10)]
+    rows += [(i, f"own {i}\nthis line has two sites only", s) for i, s in enumerate(["a", None, None], 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.n_cut for r in boilerplate.cut_boilerplate(df).collect()}
+    assert got == {0: 0, 1: 1, 2: 1, 3: 1, 10: 0, 11: 1, 12: 1, 13: 1, 20: 0, 21: 0, 22: 0}
+
+
+def test_columns_of_any_name_pass_through(spark, vocabulary, tmp_path):
+    names = ["id", "row", "cut", "host", "nodes", "cell", "start", "content", "_n", "_cut", "_nodes", "_host", "_start", "_cell"]
+    df = spark.range(3).selectExpr("id as doc_id", "'x' as text", "'http://a.example/' as url", "'s' as source", *[f"id + {i} as `{n}`" for i, n in enumerate(names)])
+    found = [
+        boilerplate.cut_boilerplate(df),
+        site_style.extract_text(df, html="text", column="article"),
+        shards.place(df, ["doc_id"], [1.0, 1.0], ["text"]),
+        token_counts.count_tokens(df, vocabulary, f"{tmp_path}/counts"),
+    ]
+    for result in found:
+        rows = result.collect()
+        assert len(rows) == 3 and all(r[n] == r.doc_id + i for r in rows for i, n in enumerate(names))
+        assert len(set(result.columns)) == len(result.columns)
+
+
 def test_long_lines_of_two_sites_stay_once(spark):
     line = " ".join(f"w{i}" for i in range(50))
     rows = [(1, line, "s1"), (2, f"own\n{line}", "s2"), (3, f"{line} x", "s1"), (4, f"{line} x", "s1")]
@@ -184,6 +209,23 @@ def test_small_hosts_lose_their_notice_but_no_article_in_two_versions(spark):
     assert got == want | {i: f"{story} Read {i} times" for i in (1, 2)}
 
 
+@pytest.mark.parametrize("versions", [12, 100])
+def test_any_number_of_versions_keeps_the_article(spark, versions):
+    story = " ".join(f"word{i}" for i in range(60))
+    pages = [(i, "http://a.example/", f"<p>Title</p><p>{story}</p><div>Read {i} times</div>") for i in range(versions)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in site_style.extract_text(df).collect()} == {
+        i: f"Title {story} Read {i} times" for i in range(versions)
+    }
+
+
+def test_only_a_form_around_the_whole_page_is_kept():
+    story = " ".join(f"word{i}" for i in range(60))
+    assert site_style.main_text(f"<form><nav>x</nav><h1>T</h1><p>{story}</p></form>", set()) == f"T {story}"
+    assert site_style.main_text(f"<p>{story}</p><form>Your name <p>and address</p></form>", set()) == story
+    assert site_style.main_text("<form>Your name</form>", set()) == ""
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -195,7 +237,7 @@ def test_small_hosts_lose_their_notice_but_no_article_in_two_versions(spark):
     ],
 )
 def test_only_names_of_whole_parts_drop_them(html, text):
-    assert site_style.main_text(html, {}) == text
+    assert site_style.main_text(html, set()) == text
 
 
 def test_chats_fit_the_budget_and_read_back(spark):
