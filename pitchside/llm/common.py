@@ -28,6 +28,11 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         yield batch.slice(start)
 
 
+def free_memory() -> None:
+    """Give back what a task's batches took; the worker process stays for other tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def utf8_bytes(column: pa.Array) -> list[bytes | None]:
     """The values of a string column as UTF-8 bytes."""
     return column.cast(pa.binary()).to_pylist()
@@ -71,6 +76,7 @@ def append_columns(
                 arrays = [part.column(f.name) for f in kept]
                 arrays += [pa.array(v, kind) for v, (_, _, kind) in zip(found, fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        free_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -21,20 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from pitchside.llm.common import saved, slices, utf8_bytes
+from pitchside.llm.common import free_memory, saved, slices, utf8_bytes
 from pitchside.llm.components import components
 from pitchside.session import use_small_batches
 
 #: n-grams whose frequency is known to the order; the others count as rare.
 FREQUENT = 1 << 17
 #: n-grams counted together by a task, and the least count there that is passed on.
-COUNTED, LEAST_COUNT = 1 << 21, 4
+COUNTED, LEAST_COUNT = 1 << 20, 4
 #: Parts that the suffix filter cuts a set into, first for the join and then for the pairs that it finds.
 PARTS, FINE_PARTS = 32, 256
 #: Bits of the filter that spares making sets which nobody compares (16 MB).
 FILTER_BITS = 1 << 27
 #: Word digests remembered by a task; the table is emptied when it is full.
-WORDS = 400_000
+WORDS = 150_000
 
 
 class _Digests(dict):
@@ -100,6 +100,7 @@ def _over_texts(
             for part in slices(batch, "text"):
                 yield from step(part.column("id").to_pylist(), of, utf8_bytes(part.column("text")))
         yield from step([], of, None)
+        free_memory()
 
     use_small_batches(docs.sparkSession)
     found = saved(docs.mapInArrow(run, schema), name)
