@@ -17,7 +17,7 @@ from __future__ import annotations
 from array import array
 
 #: Remembered arcs per automaton; the table is emptied when it is full.
-ARC_TABLE = 1 << 20
+ARC_TABLE = 1 << 18
 
 
 class MergeAutomaton:

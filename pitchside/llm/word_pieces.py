@@ -14,7 +14,7 @@ _SPACE = regex.compile(r"\s")
 #: Characters of a text that are cut up at a time.
 PIECE = 1 << 20
 #: Chunks whose value is remembered; the table is emptied when it is full.
-CHUNKS = 800_000
+CHUNKS = 200_000
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
