@@ -103,3 +103,24 @@ def decode(df: DataFrame, vocabulary: str, tokens: str = "tokens", text: str = "
         return lambda part: [[bpe.decode(t.as_py() or b"") for t in part.column(tokens)]]
 
     return append_columns(df, tokens, [(text, "string", pa.string())], decoder)
+
+
+def encode_checked(
+    df: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens", decodes: str = "decodes"
+) -> DataFrame:
+    """``df`` with the token ids of ``text`` as ``encode`` gives them, and whether they decode to the text again.
+
+    Both happen in one pass, so that each task needs one worker and texts move once."""
+    shared = df.sparkSession.sparkContext.broadcast(ByteBpe(vocabulary))
+
+    def coder():
+        bpe = shared.value
+
+        def code(part: pa.RecordBatch) -> list[list]:
+            texts = [t.as_py() or "" for t in part.column(text)]
+            ids = list(map(bpe.encode, texts))
+            return [ids, [bpe.decode(i) == t for i, t in zip(ids, texts, strict=True)]]
+
+        return code
+
+    return append_columns(df, text, [(tokens, "binary", pa.binary()), (decodes, "boolean", pa.bool_())], coder)

@@ -77,6 +77,8 @@ def test_tokens_equal_the_library_and_decode(spark, vocabulary, tmp_path):
     for r in coded:
         assert np.frombuffer(r.tokens, "<u4").tolist() == ids[r.doc_id]
         assert r.back == (r.text or "")
+    for r in bpe.encode_checked(df, vocabulary).collect():
+        assert np.frombuffer(r.tokens, "<u4").tolist() == ids[r.doc_id] and r.decodes
     cache = f"{tmp_path}/counts"
     for _ in range(2):
         counted = token_counts.count_tokens(df, vocabulary, cache).collect()
