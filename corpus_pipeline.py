@@ -49,12 +49,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as token ids, each checked to decode to its text."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), file), file, text="decoded")
+    coded = bpe.encode_checked(docs.select("doc_id", "text"), file)
     return coded.select(
         "doc_id",
         "tokens",
         (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
+        "decodes",
     )
 
 
