@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 TURN = "<|im_start|>"
 END = "<|im_end|>\n"
-#: Turn numbers summed up by one task; a longer conversation is split.
+#: Tokens of a window, and of the turns that it repeats.
+BUDGET = 2048
+HISTORY = 256
+#: Turn numbers that one task takes at least; a longer conversation is split.
 BLOCK_TURNS = 1024
 #: Tokens that mark a turn.
 MARKS = 4
@@ -52,34 +55,138 @@ def rough_tokens(text: Column) -> Column:
     return pieces + F.floor((F.octet_length(text) - F.length(text)) / 2)
 
 
-def _positions(turns: DataFrame) -> DataFrame:
-    """``turns`` with their ``at`` (number) and ``first`` (tokens before) in the conversation.
+def _in_blocks(df: DataFrame, history: int, tokens: Column | None) -> DataFrame:
+    """The turns of conversations in blocks that tasks can take apart without each other.
 
-    Sums are taken per block of turns and then over blocks, so no task needs a
-    whole conversation.
+    ``kind`` is 0 for the turns of a block.  A later block also gets the turns before it that its first windows may
+    repeat (1), and one row (2) with the tokens ``before`` it and the system turn, if there is one.
     """
-    turns = turns.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
-    inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
-    before = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conv", "block").agg(F.sum("tokens").alias("t"), F.count("*").alias("n"))
-    blocks = blocks.select(
-        F.col("conv").alias("c"),
-        F.col("block").alias("b"),
-        F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"),
+    size = max(BLOCK_TURNS, 4 * history)
+    turns = df.select(
+        df["conv_id"].alias("conv"),
+        df["turn"].alias("turn"),
+        F.coalesce(df["role"], F.lit("")).alias("role"),
+        F.coalesce(df["text"], F.lit("")).alias("text"),
+        (F.coalesce(rough_tokens(df["text"]) if tokens is None else tokens, F.lit(0)) + MARKS).cast("bigint").alias("tokens"),
+        F.coalesce(F.floor(df["turn"] / size), F.lit(0)).cast("bigint").alias("block"),
+    )
+    blocks = turns.groupBy("conv", "block").agg(F.sum("tokens").alias("t"), F.min(F.struct("turn", "role")).alias("head"))
+    so_far = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    later = blocks.select(
+        "conv", "block", (F.sum("t").over(so_far) - F.col("t")).alias("before"), F.first("head").over(so_far).alias("head")
+    ).filter("before > 0")
+    systems = turns.filter("role = 'system'").groupBy(F.col("conv").alias("c"), F.col("turn").alias("n"))
+    first = F.col("conv").eqNullSafe(F.col("c")) & F.col("head.turn").eqNullSafe(F.col("n")) & (F.col("head.role") == "system")
+    leads = later.join(systems.agg(F.min(F.struct("text", "tokens")).alias("s")), first, "left").select(
+        "conv",
+        F.col("head.turn").alias("turn"),
+        F.when(F.col("s").isNotNull(), "system").otherwise("").alias("role"),
+        F.coalesce("s.text", F.lit("")).alias("text"),
+        F.coalesce("s.tokens", F.lit(0)).alias("tokens"),
+        "block",
+        F.lit(2).alias("kind"),
+        "before",
+    )
+    here = F.struct(F.col("block"), F.lit(0).alias("kind"))
+    following = F.struct((F.col("block") + 1).alias("block"), F.lit(1).alias("kind"))
+    # A turn has at least MARKS tokens, so only so many fit the history.
+    at_end = F.pmod("turn", F.lit(size)) >= size - history // MARKS
+    placed = F.inline(F.when(at_end, F.array(here, following)).otherwise(F.array(here)))
+    return turns.select("conv", "turn", "role", "text", "tokens", placed).withColumn("before", F.lit(0)).unionByName(leads)
+
+
+def _windows(rows: DataFrame, budget: int, history: int) -> DataFrame:
+    """The windows of the blocks from ``_in_blocks``.  All steps group by conversation and block, so texts move once."""
+    order = Window.partitionBy("conv", "block").orderBy(F.desc("kind"), "turn", "role", "text")
+    so_far, whole = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    kind, tokens = F.col("kind"), F.col("tokens")
+    rows = rows.withColumns(
+        {
+            "lead": F.first(F.struct("kind", "turn", "role", "tokens", "before")).over(so_far),
+            "is_first": F.row_number().over(order) == 1,
+            "sum": F.sum(F.when(kind < 2, tokens).otherwise(0)).over(so_far) - tokens,
+            "copied": F.sum(F.when(kind == 1, tokens).otherwise(0)).over(whole),
+        }
+    )
+    is_system = F.col("is_first") & (F.col("role") == "system") & (kind != 1)
+    copy_of_system = (kind == 1) & (F.col("role") == "system") & F.col("turn").eqNullSafe(F.col("lead.turn"))
+    room = F.greatest(budget - history - F.when(F.col("lead.role") == "system", F.col("lead.tokens")).otherwise(0), F.lit(4))
+    rows = rows.select(
+        "conv",
+        "block",
+        "kind",
+        "role",
+        "text",
+        "tokens",
+        is_system.alias("is_system"),
+        copy_of_system.alias("is_copy"),
+        F.when(kind < 2, F.col("lead.before") + F.col("sum") - F.col("copied")).otherwise(-1).alias("first"),
+        room.alias("room"),
     )
-    running = inside.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = turns.withColumns(
-        {"at": F.row_number().over(inside) - 1, "first": F.coalesce(F.sum("tokens").over(running), F.lit(0))}
+
+    # A span holds the turns that end in one cell of 3/4 of the room.  The first may start
+    # before the cell; if it is too long for the last quarter, it is a span of its own.
+    cell = F.floor(F.col("room") * 3 / 4)
+    rows = rows.withColumn("cell", F.floor((F.col("first") + tokens - 1) / cell))
+    alone = (F.col("first") < F.col("cell") * cell) & (tokens > F.col("room") - cell)
+    rows = rows.withColumn("span", F.struct("kind", "cell", alone.alias("alone")))
+    by_first = Window.partitionBy("conv", "block").orderBy("first")
+    begins = (kind == 0) & ~F.col("span").eqNullSafe(F.lag("span").over(by_first))
+    rows = rows.withColumn("start", F.when(begins, F.col("first")))
+    rows = rows.withColumns(
+        {
+            "own": F.last("start", ignorenulls=True).over(by_first.rowsBetween(Window.unboundedPreceding, 0)),
+            "next": F.collect_list("start").over(by_first.rangeBetween(1, history)),
+        }
     )
-    same = F.col("conv").eqNullSafe(F.col("c")) & F.col("block").eqNullSafe(F.col("b"))
-    return numbered.join(blocks, same).select(
-        "conv", "role", "text", "tokens", (F.col("at") + F.col("n")).alias("at"), (F.col("first") + F.col("t")).alias("first")
+    # The system turn is written once a block, as window -1, and then put before the others.
+    none = F.array().cast("array<bigint>")
+    again = F.when(F.col("is_system"), F.array(F.lit(-1).cast("bigint"))).when(F.col("is_copy"), none).otherwise(F.col("next"))
+    in_windows = F.concat(F.when(kind == 0, F.array("own")).otherwise(none), again)
+    head = F.concat(F.lit(TURN), escape(_role_out(F.col("role"))), F.lit("\n"))
+    rows = rows.withColumns({"head": head, "body": escape(F.col("text"))}).select(
+        "conv",
+        "block",
+        "first",
+        "tokens",
+        F.length("head").alias("head_length"),
+        F.length("body").alias("length"),
+        F.concat("head", "body", F.lit(END)).alias("written"),
+        (F.col("role") == "assistant").alias("is_answer"),
+        "kind",
+        "own",
+        F.explode(in_windows).alias("window"),
+    )
+    rows = rows.withColumn("is_own", (kind == 0) & (F.col("own") == F.col("window")))
+    before = Window.partitionBy("conv", "block", "window").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("written")).over(before), F.lit(0)) + F.col("head_length")
+    target = F.when(F.col("is_own") & F.col("is_answer"), F.struct(start.alias("start"), F.col("length")))
+    parts = F.sort_array(F.collect_list(F.struct("first", "written", "target")))
+    windows = (
+        rows.withColumn("target", target)
+        .groupBy("conv", "block", "window")
+        .agg(parts.alias("parts"), F.count_if(~F.col("is_own")).alias("n_repeated"), F.sum("tokens").alias("n_tokens"))
+        .withColumn("text", F.array_join("parts.written", ""))
+    )
+    block = Window.partitionBy("conv", "block").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
+    system = F.first(F.when(F.col("window") < 0, F.struct("text", "n_tokens"))).over(block)
+    windows = windows.withColumn("system", system).filter("window >= 0")
+    # The first window has the system turn as a turn of its own.
+    windows = windows.withColumn("system", F.when(F.col("window") > 0, F.col("system")))
+    shift = F.coalesce(F.length("system.text"), F.lit(0))
+    targets = F.filter("parts.target", lambda t: t.isNotNull())
+    return windows.select(
+        F.col("conv").alias("conv_id"),
+        "window",
+        F.concat(F.coalesce("system.text", F.lit("")), "text").alias("text"),
+        F.transform(targets, lambda t: F.struct((t["start"] + shift).alias("start"), t["length"].alias("length"))).alias("loss"),
+        (F.col("n_repeated") + F.col("system").isNotNull().cast("int")).alias("n_repeated"),
+        (F.col("n_tokens") + F.coalesce("system.n_tokens", F.lit(0))).alias("n_tokens"),
     )
 
 
 def format_chats(
-    df: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None
+    df: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None
 ) -> DataFrame:
     """Training windows of conversations given as rows (conv_id, turn, role, text).
 
@@ -92,77 +199,14 @@ def format_chats(
     room; turns are never cut.  Up to ``history`` tokens of turns before the span
     are repeated, and the system turn if the conversation starts with one.  Null roles
     and texts are empty.  Turns sharing a number follow each other by role
-    and text; those without a number come first.
+    and text; those without a number come just before turn 0.
+
+    Conversations are split into blocks by turn number, so none needs to fit a task.  A span ends with its block.
+    The history at the start of a block skips turns whose numbers lie too far back, which needs gaps in the numbers.
     """
     if not 0 < history < budget:
         raise ValueError("history must be positive and below the budget")
-    turns = df.select(
-        df["conv_id"].alias("conv"),
-        df["turn"].alias("turn"),
-        F.coalesce(df["role"], F.lit("")).alias("role"),
-        F.coalesce(df["text"], F.lit("")).alias("text"),
-        (F.coalesce(rough_tokens(df["text"]) if tokens is None else tokens, F.lit(0)) + MARKS).cast("bigint").alias("tokens"),
-    )
-    turns = _positions(turns)
-    system = turns.filter("at = 0 and role = 'system'").select(
-        F.col("conv").alias("c"), F.col("tokens").alias("s_tokens")
-    )
-    room = F.greatest(F.lit(budget - history) - F.coalesce("s_tokens", F.lit(0)), F.lit(4))
-    turns = turns.join(system, F.col("conv").eqNullSafe(F.col("c")), "left").withColumn("room", room)
-
-    # A span holds the turns that end in one cell of 3/4 of the room.  The first may start
-    # before the cell; if it is too long for the last quarter, it is a span of its own.
-    cell = F.floor(F.col("room") * 3 / 4)
-    turns = turns.withColumn("cell", F.floor((F.col("first") + F.col("tokens") - 1) / cell))
-    alone = (F.col("first") < F.col("cell") * cell) & (F.col("tokens") > F.col("room") - cell)
-    turns = turns.withColumn("alone", alone).drop("c", "room", "s_tokens")
-    spans = turns.groupBy("conv", "cell", "alone").agg(F.min("first").alias("window"))
-
-    own = turns.join(
-        spans.select(F.col("conv").alias("c"), F.col("cell").alias("k"), F.col("alone").alias("a"), "window"),
-        F.col("conv").eqNullSafe(F.col("c")) & (F.col("cell") == F.col("k")) & (F.col("alone") == F.col("a")),
-    ).select("conv", "window", "at", "role", "text", "tokens", F.lit(True).alias("own"))
-    starts = spans.filter("window > 0").select(F.col("conv").alias("c"), "window")
-
-    # A span starts at most ``history`` tokens after a turn that it repeats: in the
-    # stretch of that length where the turn starts, or in the next.
-    stretch = F.floor(F.col("first") / history)
-    near = turns.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-    starts_near = starts.withColumn("s", F.floor(F.col("window") / history))
-    is_system = (F.col("at") == 0) & (F.col("role") == "system")
-    repeated = near.filter(~is_system).join(
-        starts_near,
-        F.col("conv").eqNullSafe(F.col("c"))
-        & (F.col("stretch") == F.col("s"))
-        & (F.col("first") < F.col("window"))
-        & (F.col("window") - F.col("first") <= history),
-    )
-    kept = turns.filter(is_system).join(starts, F.col("conv").eqNullSafe(F.col("c")))
-    again = repeated.select("conv", "window", "at", "role", "text", "tokens").unionByName(
-        kept.select("conv", "window", "at", "role", "text", "tokens")
-    )
-
-    head = F.concat(F.lit(TURN), escape(_role_out(F.col("role"))), F.lit("\n"))
-    rows = own.unionByName(again.withColumn("own", F.lit(False)))
-    rows = rows.withColumn("head", head).withColumn("body", escape(F.col("text")))
-    rows = rows.withColumn("written", F.concat("head", "body", F.lit(END)))
-    before = Window.partitionBy("conv", "window").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum(F.length("written")).over(before), F.lit(0)) + F.length("head")
-    target = F.when(F.col("own") & (F.col("role") == "assistant"), F.struct(start.alias("start"), F.length("body").alias("length")))
-    rows = rows.withColumn("target", target)
-    parts = F.sort_array(F.collect_list(F.struct("at", "written", "target")))
-    return (
-        rows.groupBy("conv", "window")
-        .agg(parts.alias("parts"), F.count_if(~F.col("own")).alias("n_repeated"), F.sum("tokens").alias("n_tokens"))
-        .select(
-            F.col("conv").alias("conv_id"),
-            "window",
-            F.array_join("parts.written", "").alias("text"),
-            F.filter("parts.target", lambda t: t.isNotNull()).alias("loss"),
-            "n_repeated",
-            "n_tokens",
-        )
-    )
+    return _windows(_in_blocks(df, history, tokens), budget, history)
 
 
 def read_turns(text: Column) -> Column:
@@ -188,7 +232,8 @@ def chat_digests(df: DataFrame) -> DataFrame:
     One row per conversation is written from all of its text, so this report, unlike the
     windows, needs a conversation to fit a task.
     """
-    windows = format_chats(df)
+    # Once dealt by conversation, the texts stay where they are until the report is done.
+    windows = _windows(_in_blocks(df, HISTORY, None).repartition("conv"), BUDGET, HISTORY)
     own = F.slice(read_turns(F.col("text")), F.col("n_repeated").cast("int") + 1, F.lit(1 << 30))
     windows = windows.select(
         "conv_id",

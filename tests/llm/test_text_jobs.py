@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm import boilerplate, bpe, chat, contamination, exact_copies, shards, similar, site_style
@@ -258,6 +259,28 @@ def test_chats_fit_the_budget_and_read_back(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_long_conversations_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 1)  # so that a block has four turns for each token of history
+    for system in (True, False):
+        # Made-up turns of eight tokens each.
+        rows = [(1, t, "system" if system and t == 0 else ("user", "assistant")[t % 2], f"a b c {t % 10}") for t in range(150)]
+        df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+        windows = sorted(chat.format_chats(df, budget=80, history=16).collect(), key=lambda w: w.window)
+        at = 0
+        for w in windows:
+            read = [tuple(x) for x in spark.range(1).select(chat.read_turns(F.lit(w.text)).alias("t")).first().t]
+            assert w.window == at * 8 and w.n_tokens == 8 * len(read) <= 80
+            expected = [x[2:] for x in rows[max(at - 2, int(system)) : at]]
+            if system and at:
+                expected = [rows[0][2:], *expected]
+            assert read[: w.n_repeated] == expected
+            own = read[w.n_repeated :]
+            assert own == [x[2:] for x in rows[at : at + len(own)]]
+            assert [w.text[s : s + n] for s, n in w.loss] == [text for role, text in own if role == "assistant"]
+            at += len(own)
+        assert at == len(rows)
+
+
 def test_rough_tokens_hold_for_long_runs(spark, vocabulary):
     rng = random.Random(7)
     # Made-up texts: encoded bytes, digits, white space, other scripts.
