@@ -181,6 +181,18 @@ def top_words_per_team(m: DataFrame, k: int | None = 50) -> DataFrame:
     return ranked.select("team", "rank", "word", "n")
 
 
+def with_distinctiveness(words: DataFrame) -> DataFrame:
+    """The words that are more frequent here than elsewhere, with their log-likelihood ratio as ``score``.
+
+    A word is here ``n`` times and ``elsewhere`` as often as that column says, among ``own`` and ``others`` words."""
+    a, b, own, others = (F.col(c).cast("decimal(19,0)") for c in ("n", "elsewhere", "own", "others"))
+    words = words.where(a * others > b * own)
+    a, b, own, others = (F.col(c).cast("double") for c in ("n", "elsewhere", "own", "others"))
+    share = (a + b) / (own + others)
+    rest = F.when(b > 0, b * F.log(b / (others * share))).otherwise(0.0)
+    return words.withColumn("score", 2 * (a * F.log(a / (own * share)) + rest))
+
+
 def distinctive_words(m: DataFrame, k: int = 20) -> DataFrame:
     """(team, rank, word, n, score): the k words that each team's mentions use most beyond what the
     other teams' do, by log-likelihood ratio; ``n`` counts the word in the team's mentions."""
@@ -191,13 +203,7 @@ def distinctive_words(m: DataFrame, k: int = 20) -> DataFrame:
     sizes = sizes.withColumn("others", F.sum("own").over(Window.partitionBy()) - F.col("own"))
     elsewhere = F.sum("n").over(Window.partitionBy("word")) - F.col("n")
     words = counts.withColumn("elsewhere", elsewhere).join(F.broadcast(sizes), "team")
-
-    a, b, own, others = (F.col(c).cast("decimal(19,0)") for c in ("n", "elsewhere", "own", "others"))
-    words = words.where(a * others > b * own)
-    a, b, own, others = (F.col(c).cast("double") for c in ("n", "elsewhere", "own", "others"))
-    share = (a + b) / (own + others)
-    rest = F.when(b > 0, b * F.log(b / (others * share))).otherwise(0.0)
-    words = words.withColumn("score", 2 * (a * F.log(a / (own * share)) + rest))
+    words = with_distinctiveness(words)
     ranked = top_k_per_group(words, ["team"], [F.col("score").desc(), F.col("word").asc()], k)
     return ranked.select("team", "rank", "word", "n", "score")
 

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import reports as R
+from pitchside.operators import talk
 from pitchside.operators.rollups import approx_distinct_posts, approx_top_words as approx_top
 from pitchside.session import snapshot
-from pitchside.operators.enrich import post_teams
+from pitchside.operators.enrich import mentions, post_teams
 from pitchside.plans.common import DEFAULT_END, DEFAULT_START, lexicon, names, post_mentions, posts
 
 Day = dt.date | str
@@ -150,3 +151,13 @@ def report_all_teams(spark, folder, start: Day = DEFAULT_START, end: Day = DEFAU
 def mentions_of_posts(spark, folder):
     """Mention rows of the whole archive; the flagship enrichment."""
     return post_mentions(spark, folder)
+
+
+def talk_bursts(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """When talk about each team surged over the whole archive, with the words that set the surge apart."""
+    return talk.talk_bursts(post_mentions(spark, folder), k)
+
+
+def rival_talk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """How the supporters of each team talk about every other team, with the words in which they differ."""
+    return talk.rival_talk(mentions(posts(spark, folder), lexicon(spark, folder), ["author_id"]), k)
