@@ -13,7 +13,7 @@ from pitchside.operators import ingest as I
 from pitchside.operators.archive import merge_copies, post_copies
 from pitchside.operators.polls import poll_outcomes
 from pitchside.plans.common import posts, table, team_lexicon
-from pitchside.session import new_run_dir
+from pitchside.session import existing, new_run_dir
 from pitchside.sources import wire
 
 # Defaults of the first poll: an instant near the end of the archive.
@@ -139,6 +139,23 @@ def ingest_with_cursor(
     return wire.decode_posts(back, keep=["page_id"]).select("page_id", "id", "created_at", "text"), cursor
 
 
+def recover_lost_posts(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
+    """(id, created_at, text): posts that the collector lost because more matched than one response holds.
+
+    They are taken from the archive and published as raw messages, to ``topic_path`` if given.  What that topic
+    has already counts as received, so a second run publishes nothing.
+    """
+    pages = table(spark, folder, "search_pages")
+    received = wire.unnest_search_pages(pages).select("id")
+    if topic_path and existing(spark, topic_path):
+        received = received.unionByName(wire.decode_posts(spark.read.parquet(topic_path)).select("id"))
+    wanted = posts(spark, folder).where(I.language_condition() & I.repost_condition())
+    wanted = wanted.where(I.keyword_match(team_lexicon(spark, folder)))
+    lost = I.lost_posts(wanted, I.poll_gaps(pages), received)
+    back, _ = publish_run(spark, lost.select(wire.encode_post("created_at", "id", "text").alias("value")), topic_path)
+    return wire.decode_posts(back).select("id", "created_at", "text")
+
+
 def merge_archives(
     spark: SparkSession, folder: str, archive_path: str | None = None, no_id_path: str | None = None
 ) -> DataFrame:
