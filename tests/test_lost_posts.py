@@ -68,6 +68,14 @@ def test_only_posts_in_gaps_are_lost(spark):
     assert I.lost_posts(spark.createDataFrame(rows, POSTS), found.limit(0), wire.unnest_search_pages(df)).count() == 0
 
 
+def test_a_post_in_many_gaps_moves_once(spark):
+    gaps = [(10, 10 + (1 << s)) for s in range(0, 62, 3)] + [(5, 5), (7, 7), (1 << 62, (1 << 63) - 1)]
+    ids = [None, 4, 5, 5, 6, 7, 8, 9, 10, 11, 12, 500, 1 << 40, (1 << 62) - 1, 1 << 62, (1 << 63) - 1]
+    want = sorted(i for i in ids if i is not None and any(a <= i <= b for a, b in gaps))
+    found = I.within_gaps(spark.createDataFrame([(i,) for i in ids], "id long"), spark.createDataFrame(gaps, "first long, last long"))
+    assert sorted(r.id for r in found.collect()) == want
+
+
 def test_a_second_run_finds_nothing(spark, small, tmp_path):
     topic = str(tmp_path / "topic")
     first = recover_lost_posts(spark, small, topic)
