@@ -85,19 +85,31 @@ def supporters(per_account: DataFrame) -> DataFrame:
     return ranked.where(clear).select("author_id", first["team"].alias("supporters_of"))
 
 
+def account_words(m: DataFrame) -> DataFrame:
+    """(author_id, team, word, n): how often each account uses a word in its mentions of a team; the row without a word
+    has the number of those mentions.
+
+    Sums are taken before rows move, so an account with a large part of all mentions has no more rows than words.
+    """
+    one = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("count")))
+    words = F.coalesce("words_count", F.array().cast(m.schema["words_count"].dataType))
+    used = m.select("author_id", "team", F.inline(F.concat(words, one)))
+    return used.groupBy("author_id", "team", "word").agg(F.sum("count").alias("n"))
+
+
 def rival_talk(m: DataFrame, k: int = 10) -> DataFrame:
     """(supporters_of, team, accounts, n, words): how each team's supporters talk about every team, and the words in
     which they differ from everyone else who mentions it.
 
     ``m`` are mentions with their ``author_id``.  Mentions without one are nobody's, but count among everyone else's.
     """
-    m = snapshot(m.select("author_id", "team", "words_count"))  # read twice below
-    per_account = snapshot(m.groupBy("author_id", "team").agg(F.count("*").alias("n")))
+    counts = snapshot(account_words(m))  # read three times below
+    per_account = counts.where("word is null").select("author_id", "team", "n")
     fans = supporters(per_account)
     pairs = per_account.join(fans, "author_id").groupBy("supporters_of", "team")
     pairs = pairs.agg(F.count("*").alias("accounts"), F.sum("n").alias("n"))
-    words = m.join(fans, "author_id", "left").select("supporters_of", "team", F.inline("words_count"))
-    words = words.groupBy("supporters_of", "team", "word").agg(F.sum("count").alias("n")).where("n > 0")
+    words = counts.where("word is not null and n > 0").join(fans, "author_id", "left")
+    words = words.groupBy("supporters_of", "team", "word").agg(F.sum("n").alias("n"))
     apart = words_apart(words, "supporters_of", k)
     return pairs.join(apart, ["supporters_of", "team"], "left").select(
         "supporters_of", "team", "accounts", "n", F.coalesce("words", F.array().cast("array<string>")).alias("words")

@@ -7,7 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from pitchside.operators.talk import rival_talk, talk_bursts
+from pitchside.operators.talk import account_words, rival_talk, talk_bursts
 from pitchside.plans import reports
 
 START = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -108,6 +108,14 @@ def test_supporters_differ_in_their_words(spark):
     assert rival_talk(spark.createDataFrame([], MENTIONS)).count() == 0
 
 
+def test_a_busy_account_has_a_row_per_word(spark):
+    rows = [(START, 1, "a", [("gol", 2), ("var", 1)])] * 50 + [(START, None, "a", None), (START, 1, "b", [])]
+    got = account_words(spark.createDataFrame(rows, MENTIONS)).collect()
+    counts = {(r.author_id, r.team, r.word): r.n for r in got}
+    assert counts == {(1, "a", None): 50, (1, "a", "gol"): 100, (1, "a", "var"): 50, (None, "a", None): 1, (1, "b", None): 1}
+    assert len(got) == len(counts)
+
+
 def test_every_mention_of_a_supporter_is_in_one_pair(spark, odd):
     pairs = reports.rival_talk(spark, odd).collect()
     assert pairs and sum(r.n for r in pairs) <= reports.mentions_of_posts(spark, odd).count()
