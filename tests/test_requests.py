@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pitchside.operators.requests import answer_requests
 from pitchside.sources.serving import MENTION_SCHEMA
@@ -70,3 +72,29 @@ def test_every_request_gets_its_page(spark):
 
     nothing = answer_requests(m.limit(0), req.where("request_id < 5"), teams).collect()
     assert {r.n for r in nothing if r.section == "count"} <= {0}
+
+
+def test_working_files_do_not_grow_with_the_answers(spark):
+    """Many long pages over many mentions with a rare word each: what is written on the way are mentions, not answers."""
+    times = [dt.datetime(2026, 3, 1 + i % 20) for i in range(2000)]
+    mentions = [(t, Decimal(i), [(f"w{i}", 1), ("gol", 2)], ["gol"], "azul", t.date()) for i, t in enumerate(times)]
+    m = spark.createDataFrame(mentions, MENTION_SCHEMA)
+    teams = spark.createDataFrame(TEAMS, "ord int, name string, tag string, synonyms array<string>")
+
+    def written(pages):
+        ranges = [(DAY + dt.timedelta(days=a), DAY + dt.timedelta(days=b)) for a in range(6) for b in range(17, 21)]
+        spans = [(*days, team, None) for team in (None, "Azul") for days in ranges]
+        asked = [(i, *span) for i, span in enumerate(spans[:pages])]
+        req = spark.createDataFrame(asked, "request_id long, start_date date, end_date date, team string, tweets_limit int")
+        before = files()
+        answers = answer_requests(m, req, teams)
+        found = Counter(r.section for r in answers.select("section").collect())
+        assert found["count"] == pages and found["words"] == 50 * pages and found["recent"] > 1000 * pages
+        return files() - before
+
+    def files():
+        folder = spark.sparkContext.getCheckpointDir()
+        return sum(f.stat().st_size for f in Path(urlparse(folder).path).rglob("*") if f.is_file()) if folder else 0
+
+    few, many = written(2), written(48)
+    assert many < 2 * few
